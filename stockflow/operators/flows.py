@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.codes import ADMITTED, SEPARATED, split_period
@@ -37,6 +37,23 @@ def monthly_flows(reconciled: DataFrame, group_cols: list[str] = (),
     return flows.withColumn("net", (F.col("admitted") + F.col("separated")).cast("bigint"))
 
 
+def flows_from_cells(cell_flows: DataFrame, group_cols: list[str] = ()) -> DataFrame:
+    """Monthly flows from per-(period, cell) admitted and separated sums.
+
+    The input is already one row per grid period and cell, with the
+    education filter applied, so this is a projection only.
+    """
+    year, month = split_period("period")
+    return cell_flows.select(
+        *group_cols, year.alias("year"), month.alias("month"), *CELL, "admitted", "separated",
+        (F.col("admitted") + F.col("separated")).cast("bigint").alias("net"))
+
+
+def kept_education() -> Column:
+    """Education filter of the flows: drop code 80 and NULL."""
+    return F.col("education").isNotNull() & (F.col("education") != EXCLUDED_EDUCATION)
+
+
 def monthly_wage_mass(reconciled: DataFrame) -> DataFrame:
     """Reconciled wage of hires and of separations per year, month and cell."""
     year, month = split_period("period")

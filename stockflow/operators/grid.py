@@ -47,12 +47,15 @@ def on_grid(keys: list[str]) -> Column:
 
 
 def explode_grid(domains: DataFrame, keys: list[str], group_cols: list[str],
-                 spread_by: list[str]) -> DataFrame:
+                 spread_by: list[str], partition_groups: list[str] | None = None) -> DataFrame:
     """All combinations of the domain values, per group.
 
-    Rows are hash-partitioned by the groups and ``spread_by`` keys after
-    those keys are exploded; the output keeps that partitioning.
+    Rows are hash-partitioned by ``partition_groups`` (default the groups)
+    and the ``spread_by`` keys after those keys are exploded; the output
+    keeps that partitioning, which per-cell operators downstream reuse.
     """
+    if partition_groups is None:
+        partition_groups = group_cols
     rest = [k for k in keys if k not in spread_by]
 
     def explode(g: DataFrame, k: str) -> DataFrame:
@@ -63,7 +66,7 @@ def explode_grid(domains: DataFrame, keys: list[str], group_cols: list[str],
     grid = domains.select(*group_cols, *[f"_dom_{k}" for k in keys])
     for k in spread_by:
         grid = explode(grid, k)
-    grid = grid.repartition(*group_cols, *spread_by)
+    grid = grid.repartition(*partition_groups, *spread_by)
     for k in rest:
         grid = explode(grid, k)
     return grid.select(*group_cols, *keys)

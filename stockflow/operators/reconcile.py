@@ -87,9 +87,43 @@ class FeedTotals:
             "on_grid", F.coalesce(on_grid(self.keys), F.lit(False)))
         return flagged.drop(*[c for c in flagged.columns if c.startswith("_dom_")])
 
-    def grid(self) -> DataFrame:
-        """The dense grid, hash-partitioned by group and ``spread_by``."""
-        return explode_grid(self.domains, self.keys, self.groups, self.spread_by)
+    def grid(self, keys: list[str] | None = None) -> DataFrame:
+        """The dense grid over ``keys`` (default all), hash-partitioned by the
+        public groups and ``spread_by``."""
+        grid = explode_grid(self.domains, keys or self.keys, self.groups, self.spread_by,
+                            partition_groups=self.public_groups)
+        return grid
+
+    def cell_flows(self, mode: str = "merge", period: str = "period",
+                   movement: str = "movement", where: Column | None = None) -> DataFrame:
+        """Reconciled net per grid (period, cell), pivoted by movement label.
+
+        Equivalent to reconciling on the full grid and then summing per
+        period and cell by label, but the grid is generated without the
+        label column and the observed totals are pivoted before they are
+        joined on, so no aggregation runs over grid-sized data.  ``where``
+        filters grid rows before the join.  Returns the group columns,
+        ``period``, the other keys, ``admitted`` and ``separated``.
+        """
+        from stockflow.functions.codes import ADMITTED, SEPARATED
+
+        value = _mode_net(mode)
+        cell_keys = [k for k in self.keys if k != movement]
+        obs = self.observed().where("on_grid")
+        if where is not None:
+            obs = obs.where(where)
+        piv = obs.groupBy(*self.groups, *cell_keys).agg(
+            F.sum(F.when(F.col(movement) == ADMITTED, value)).alias("admitted"),
+            F.sum(F.when(F.col(movement) == SEPARATED, value)).alias("separated"))
+        grid = self.grid(cell_keys)
+        if where is not None:
+            grid = grid.where(where)
+        joined = join_null_safe(grid, small_side(piv), self.groups + cell_keys, "left")
+        out = joined.withColumns({
+            "admitted": F.coalesce(F.col("admitted"), F.lit(0)).cast("bigint"),
+            "separated": F.coalesce(F.col("separated"), F.lit(0)).cast("bigint"),
+        })
+        return self.finish(out)
 
     def on_grid_totals(self) -> DataFrame:
         """One row per grid KEY with per-feed counts and sums (0 where absent)."""
@@ -104,6 +138,20 @@ class FeedTotals:
         return df if self.public_groups else df.drop(*self.groups)
 
 
+def _mode_net(mode: str) -> Column:
+    """Per-KEY reconciled net of a mode, from per-feed counts and sums."""
+    if mode == "merge":
+        return F.col("mov_net") + F.col("fora_net") - F.col("exc_net")
+    if mode == "ontime":
+        return F.col("mov_net")
+    if mode == "fanout":
+        m = F.greatest(F.col("mov_rows"), F.lit(1))
+        f = F.greatest(F.col("fora_rows"), F.lit(1))
+        e = F.greatest(F.col("exc_rows"), F.lit(1))
+        return f * e * F.col("mov_net") + m * e * F.col("fora_net") - m * f * F.col("exc_net")
+    raise ValueError(f"unknown reconciliation mode {mode!r}")
+
+
 def reconcile_merged(totals: FeedTotals, use_corrections: bool = True) -> DataFrame:
     """One row per grid KEY: ``net`` and ``wage`` = on-time + late - cancelled,
     each feed first summed over its files."""

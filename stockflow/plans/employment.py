@@ -115,8 +115,13 @@ def reconciled(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
 
 def monthly_flows(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
                   mode: str = "merge") -> DataFrame:
-    """Admitted, separated and net per month and cell of the state."""
-    return flow_ops.monthly_flows(reconciled(spark, sf_dir, params, mode))
+    """Admitted, separated and net per month and cell of the state.
+
+    Same rows as pivoting the reconciled KEY table by movement label, built
+    directly on the (period, cell) grid (see ``FeedTotals.cell_flows``).
+    """
+    cells = feed_totals(spark, sf_dir, params).cell_flows(mode, where=flow_ops.kept_education())
+    return flow_ops.flows_from_cells(cells)
 
 
 def reconciled_wage_mass(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> DataFrame:
@@ -207,7 +212,8 @@ def stock_panel_all_states(spark: SparkSession, sf_dir: str, params: Params = DE
     states = F.broadcast(uf.select(F.col("id_uf").cast("int").alias("state")))
     aggs = file_aggregates(spark, sf_dir, params).join(states, "state", "left_semi")
     totals = rec.FeedTotals(aggs.select("state", *FILE_AGG_COLUMNS), group_cols=["state"])
-    flows = flow_ops.monthly_flows(rec.reconcile_merged(totals), group_cols=["state"])
+    cells = totals.cell_flows("merge", where=flow_ops.kept_education())
+    flows = flow_ops.flows_from_cells(cells, group_cols=["state"])
     baseline = census.census_baseline_by_state(read_table(spark, sf_dir, "job_links"), uf,
                                                params.census_year)
     rows = stock_ops.panel(flows, baseline, params.census_year, group_cols=["state"])
