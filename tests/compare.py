@@ -1,49 +1,42 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Order-insensitive comparison of a Spark result with a DuckDB result.
 
-from __future__ import annotations
-
-import datetime as dt
-import decimal
-import math
-from collections import Counter
+The Spark result is written to Parquet and compared inside DuckDB with
+``EXCEPT ALL`` in both directions, so duplicates count and no rows pass
+through Python.  Doubles are compared to six decimals and decimals at
+scale 2.
+"""
 
+from __future__ import annotations
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal("0.01")))
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
+import tempfile
 
-def spark_rows(df) -> Counter:
-    cols = df.columns
-    return Counter(tuple(_norm(r[c]) for c in cols) for r in df.collect())
+from pyspark.sql import types as T
 
 
-def duck_rows(con, sql: str, cols: list[str]) -> Counter:
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in cols]
-    return Counter(tuple(_norm(row[i]) for i in idx) for row in rel.fetchall())
+def _norm(name: str, dtype) -> str:
+    q = f'"{name}"'
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return f"round(CAST({q} AS DOUBLE), 6) AS {q}"
+    if isinstance(dtype, T.DecimalType):
+        return f"CAST({q} AS DECIMAL(38,2)) AS {q}"
+    if isinstance(dtype, T.TimestampType):
+        return f"CAST({q} AS TIMESTAMP) AS {q}"
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return f"CAST({q} AS BIGINT) AS {q}"
+    return q
 
 
 def assert_same(df, con, sql: str) -> int:
-    got = spark_rows(df)
-    want = duck_rows(con, sql, df.columns)
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
-        raise AssertionError(f"rows differ: {sum(got.values())} vs {sum(want.values())}; "
-                             f"unexpected {extra}; missing {missing}")
-    return sum(got.values())
+    out = tempfile.mkdtemp(prefix="cmp-")
+    df.write.mode("overwrite").parquet(out)
+    cols = ", ".join(_norm(f.name, f.dataType) for f in df.schema.fields)
+    got = f"SELECT {cols} FROM read_parquet('{out}/*.parquet')"
+    want = f"SELECT {cols} FROM ({sql})"
+    n_got = con.sql(f"SELECT count(*) FROM ({got})").fetchall()[0][0]
+    n_want = con.sql(f"SELECT count(*) FROM ({want})").fetchall()[0][0]
+    extra = con.sql(f"({got}) EXCEPT ALL ({want}) LIMIT 5").fetchall()
+    missing = con.sql(f"({want}) EXCEPT ALL ({got}) LIMIT 5").fetchall()
+    if extra or missing or n_got != n_want:
+        raise AssertionError(f"rows differ: {n_got} vs {n_want}; unexpected {extra}; "
+                             f"missing {missing}")
+    return n_got
