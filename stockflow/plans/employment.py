@@ -9,7 +9,7 @@ Steps, each a function of ``(spark, sf_dir)`` plus parameters:
    ``reconcile_feeds_fanout`` keeps the reference's unmerged arithmetic.
 4. ``monthly_flows``: admitted, separated and net per month and cell.
 5. ``census_baseline``: opening stock per cell from the census year-end.
-6. ``stock_panel_end_to_end``: running stock and 12-row lag, exported by year.
+6. ``stock_panel``: running stock and 12-row lag (exported by ``pipeline``).
 
 ``sf_dir`` is a folder holding one Parquet dataset per input table.
 """
@@ -172,11 +172,11 @@ def stock_panel(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
     return rows if keep_order_column else rows.drop("_baseline")
 
 
-def stock_panel_end_to_end(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> DataFrame:
-    """The panel (merge mode), after ingest with per-landing status.
+def stock_panel_merged(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """The panel (merge mode), computed without exporting it.
 
-    The exported copy (Parquet by year and one workbook per year) is made by
-    :func:`stockflow.sinks.export.export_panel`; this returns the panel rows.
+    :func:`stockflow.plans.pipeline.stock_panel_end_to_end` runs the same
+    panel with its status table and exported reports.
     """
     return stock_panel(spark, sf_dir, params, "merge")
 
