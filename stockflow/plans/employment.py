@@ -43,7 +43,7 @@ def ingest_status(spark: SparkSession, sf_dir: str) -> DataFrame:
 def file_aggregates(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Per-file sums of every state, persisted once per session.
 
-    Columns: feed, source_file, landing_id, state, KEY, net, wage.  Lines of
+    Columns: feed, source_file, landing_id, file_month, state, KEY, net, wage.  Lines of
     used landings in the window are typed and de-duplicated; the sums are a
     partial-then-final aggregate, so only per-file, per-KEY partial sums
     cross the network after the de-duplication.
@@ -52,7 +52,7 @@ def file_aggregates(spark: SparkSession, sf_dir: str, params: Params = DEFAULT)
         lines = typed_lines(read_table(spark, sf_dir, "movements"),
                             read_table(spark, sf_dir, "landed_files"),
                             params.first_month, params.last_month)
-        return (lines.groupBy("feed", "source_file", "landing_id", "state", *KEY)
+        return (lines.groupBy("feed", "source_file", "landing_id", "file_month", "state", *KEY)
                 .agg(F.coalesce(F.sum("net"), F.lit(0)).cast("bigint").alias("net"),
                      F.coalesce(F.sum("wage"), F.lit(0)).cast("decimal(18,2)").alias("wage")))
 
