@@ -1,0 +1,305 @@
+"""Reading the first member of a 7z archive (Copy, LZMA and LZMA2 coders).
+
+Only what the archive scan needs: the container header (plain or itself
+LZMA-compressed), the first folder's coder, and the first member's bytes,
+decoded in chunks so a large member never sits whole in memory.  Archives
+using other coders (filters, encryption, PPMd, BZip2, Deflate) or more than
+one coder per folder raise :class:`UnsupportedArchive`, which the scan
+reports as that file's error.
+"""
+
+from __future__ import annotations
+
+import io
+import lzma
+import struct
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+SIGNATURE = b"7z\xbc\xaf\x27\x1c"
+
+# Property ids of the 7z header format.
+K_END, K_HEADER, K_ARCHIVE_PROPERTIES, K_ADDITIONAL_STREAMS, K_MAIN_STREAMS = 0, 1, 2, 3, 4
+K_FILES_INFO, K_PACK_INFO, K_UNPACK_INFO, K_SUBSTREAMS_INFO, K_SIZE, K_CRC = 5, 6, 7, 8, 9, 10
+K_FOLDER, K_CODERS_UNPACK_SIZE, K_NUM_UNPACK_STREAM, K_EMPTY_STREAM = 11, 12, 13, 14
+K_NAME, K_ENCODED_HEADER, K_DUMMY = 17, 23, 25
+
+# Coder ids.
+COPY, LZMA2, LZMA1 = b"\x00", b"\x21", b"\x03\x01\x01"
+
+
+class UnsupportedArchive(ValueError):
+    pass
+
+
+class BrokenArchive(ValueError):
+    pass
+
+
+class _Reader:
+    def __init__(self, data: bytes):
+        self.b = io.BytesIO(data)
+
+    def byte(self) -> int:
+        c = self.b.read(1)
+        if not c:
+            raise BrokenArchive("header ends early")
+        return c[0]
+
+    def bytes(self, n: int) -> bytes:
+        out = self.b.read(n)
+        if len(out) != n:
+            raise BrokenArchive("header ends early")
+        return out
+
+    def number(self) -> int:
+        first = self.byte()
+        mask = 0x80
+        for i in range(8):
+            if first & mask == 0:
+                high = first & (mask - 1)
+                low = int.from_bytes(self.bytes(i), "little") if i else 0
+                return low | (high << (8 * i))
+            mask >>= 1
+        return int.from_bytes(self.bytes(8), "little")
+
+    def bits(self, n: int) -> list[bool]:
+        out, cur, mask = [], 0, 0
+        for _ in range(n):
+            if mask == 0:
+                cur, mask = self.byte(), 0x80
+            out.append(bool(cur & mask))
+            mask >>= 1
+        return out
+
+
+@dataclass
+class Folder:
+    coder: bytes
+    props: bytes
+    unpack_size: int = 0
+
+
+@dataclass
+class Streams:
+    pack_pos: int = 0
+    pack_sizes: list[int] = field(default_factory=list)
+    folders: list[Folder] = field(default_factory=list)
+    substream_sizes: list[list[int]] = field(default_factory=list)
+
+
+def _digests(r: _Reader, n: int) -> None:
+    defined = [True] * n if r.byte() else r.bits(n)
+    r.bytes(4 * sum(defined))
+
+
+def _folder(r: _Reader) -> tuple[Folder, int]:
+    coders = r.number()
+    if coders != 1:
+        raise UnsupportedArchive(f"{coders} coders in one folder")
+    flags = r.byte()
+    coder = r.bytes(flags & 0x0F)
+    outs = 1
+    if flags & 0x10:
+        r.number()
+        outs = r.number()
+    props = r.bytes(r.number()) if flags & 0x20 else b""
+    return Folder(coder, props), outs
+
+
+def _streams_info(r: _Reader) -> Streams:
+    s = Streams()
+    outs: list[int] = []
+    while True:
+        pid = r.byte()
+        if pid == K_END:
+            break
+        if pid == K_PACK_INFO:
+            s.pack_pos = r.number()
+            n = r.number()
+            while True:
+                sub = r.byte()
+                if sub == K_END:
+                    break
+                if sub == K_SIZE:
+                    s.pack_sizes = [r.number() for _ in range(n)]
+                elif sub == K_CRC:
+                    _digests(r, n)
+        elif pid == K_UNPACK_INFO:
+            if r.byte() != K_FOLDER:
+                raise BrokenArchive("folder list expected")
+            n = r.number()
+            if r.byte():
+                raise UnsupportedArchive("external folder list")
+            for _ in range(n):
+                f, o = _folder(r)
+                s.folders.append(f)
+                outs.append(o)
+            if r.byte() != K_CODERS_UNPACK_SIZE:
+                raise BrokenArchive("unpack sizes expected")
+            for f, o in zip(s.folders, outs):
+                sizes = [r.number() for _ in range(o)]
+                f.unpack_size = sizes[-1]
+            while True:
+                sub = r.byte()
+                if sub == K_END:
+                    break
+                if sub == K_CRC:
+                    _digests(r, len(s.folders))
+        elif pid == K_SUBSTREAMS_INFO:
+            counts = [1] * len(s.folders)
+            sub = r.byte()
+            if sub == K_NUM_UNPACK_STREAM:
+                counts = [r.number() for _ in s.folders]
+                sub = r.byte()
+            sizes: list[list[int]] = []
+            has_sizes = sub == K_SIZE
+            for f, c in zip(s.folders, counts):
+                if c == 0:
+                    sizes.append([])
+                    continue
+                part = [r.number() for _ in range(c - 1)] if has_sizes else []
+                part.append(f.unpack_size - sum(part))
+                sizes.append(part)
+            s.substream_sizes = sizes
+            if has_sizes:
+                sub = r.byte()
+            while sub != K_END:
+                if sub == K_CRC:
+                    _digests(r, sum(1 for part in sizes for _ in part))
+                sub = r.byte()
+        else:
+            raise BrokenArchive(f"unexpected property {pid}")
+    if not s.substream_sizes:
+        s.substream_sizes = [[f.unpack_size] for f in s.folders]
+    return s
+
+
+def _decoder(folder: Folder):
+    if folder.coder == COPY:
+        return None
+    if folder.coder == LZMA2:
+        p = folder.props[0]
+        dict_size = 0xFFFFFFFF if p == 40 else (2 | (p & 1)) << (p // 2 + 11)
+        return lzma.LZMADecompressor(lzma.FORMAT_RAW, filters=[
+            {"id": lzma.FILTER_LZMA2, "dict_size": dict_size}])
+    if folder.coder == LZMA1:
+        d = folder.props[0]
+        lc, rest = d % 9, d // 9
+        lp, pb = rest % 5, rest // 5
+        dict_size = struct.unpack("<I", folder.props[1:5])[0]
+        return lzma.LZMADecompressor(lzma.FORMAT_RAW, filters=[
+            {"id": lzma.FILTER_LZMA1, "lc": lc, "lp": lp, "pb": pb, "dict_size": dict_size}])
+    raise UnsupportedArchive(f"coder {folder.coder.hex()}")
+
+
+def _decode(stream, offset: int, packed: int, folder: Folder, limit: int,
+            chunk: int = 1 << 20) -> Iterator[bytes]:
+    """Decoded bytes of a folder, up to ``limit`` bytes, in chunks."""
+    stream.seek(offset)
+    dec = _decoder(folder)
+    left_in, left_out = packed, limit
+    while left_out > 0 and left_in > 0:
+        raw = stream.read(min(chunk, left_in))
+        if not raw:
+            raise BrokenArchive("archive cut off")
+        left_in -= len(raw)
+        out = raw if dec is None else dec.decompress(raw, max_length=left_out)
+        left_out -= len(out)
+        if out:
+            yield out
+        while dec is not None and left_out > 0 and not dec.needs_input and not dec.eof:
+            more = dec.decompress(b"", max_length=left_out)
+            if not more:
+                break
+            left_out -= len(more)
+            yield more
+    if left_out > 0:
+        raise BrokenArchive("archive cut off")
+
+
+@dataclass
+class FirstMember:
+    name: str | None
+    size: int
+    chunks: Iterator[bytes]
+
+
+def first_member(stream, file_size: int) -> FirstMember:
+    """The first member of a 7z archive opened as a seekable binary ``stream``."""
+    head = stream.read(32)
+    if len(head) < 32 or head[:6] != SIGNATURE:
+        raise BrokenArchive("not a 7z archive")
+    start = head[12:32]
+    if zlib.crc32(start) != struct.unpack("<I", head[8:12])[0]:
+        raise BrokenArchive("start header damaged")
+    next_offset, next_size, _ = struct.unpack("<QQI", start)
+    if 32 + next_offset + next_size > file_size:
+        raise BrokenArchive("archive cut off")
+    stream.seek(32 + next_offset)
+    header = stream.read(next_size)
+    r = _Reader(header)
+    pid = r.byte()
+    while pid == K_ENCODED_HEADER:
+        s = _streams_info(r)
+        f = s.folders[0]
+        header = b"".join(_decode(stream, 32 + s.pack_pos, s.pack_sizes[0], f, f.unpack_size))
+        r = _Reader(header)
+        pid = r.byte()
+    if pid != K_HEADER:
+        raise BrokenArchive("header expected")
+    streams, names, empty = Streams(), [], []
+    while True:
+        pid = r.byte()
+        if pid == K_END:
+            break
+        if pid == K_ARCHIVE_PROPERTIES:
+            while r.byte() != K_END:
+                r.bytes(r.number())
+        elif pid == K_ADDITIONAL_STREAMS:
+            _streams_info(r)
+        elif pid == K_MAIN_STREAMS:
+            streams = _streams_info(r)
+        elif pid == K_FILES_INFO:
+            n = r.number()
+            empty = [False] * n
+            while True:
+                prop = r.byte()
+                if prop == K_END:
+                    break
+                size = r.number()
+                body = _Reader(r.bytes(size))
+                if prop == K_EMPTY_STREAM:
+                    empty = body.bits(n)
+                elif prop == K_NAME:
+                    if body.byte():
+                        raise UnsupportedArchive("external names")
+                    text = body.b.read().decode("utf-16-le")
+                    names = text.split("\x00")[:n]
+        else:
+            raise BrokenArchive(f"unexpected property {pid}")
+    name = names[0] if names else None
+    if not streams.folders or (empty and empty[0]):
+        return FirstMember(name, 0, iter(()))
+    folder = streams.folders[0]
+    size = streams.substream_sizes[0][0] if streams.substream_sizes[0] else 0
+    offset = 32 + streams.pack_pos
+    return FirstMember(name, size, _decode(stream, offset, streams.pack_sizes[0], folder, size))
+
+
+def member_lines(member: FirstMember, encoding: str = "utf-8") -> Iterator[str]:
+    """Lines of a member's text, decoded incrementally."""
+    import codecs
+
+    dec = codecs.getincrementaldecoder(encoding)()
+    tail = ""
+    for chunk in member.chunks:
+        text = tail + dec.decode(chunk)
+        parts = text.split("\n")
+        tail = parts.pop()
+        for p in parts:
+            yield p.rstrip("\r")
+    tail += dec.decode(b"", final=True)
+    if tail:
+        yield tail.rstrip("\r")
