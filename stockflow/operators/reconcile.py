@@ -11,7 +11,7 @@ its values is in the on-time domain of that column, which is tested against
 the small domain arrays.  The grid itself is generated from the domains,
 already hash-partitioned by municipality and education, and the observed
 totals are joined onto it (broadcast when their row count is within bound).
-The fan-out arithmetic of the reference (per-file sums never merged, joins
+The fan-out arithmetic (per-file sums never merged, joins
 multiplying repeated keys) follows from the per-feed counts and sums.
 """
 

@@ -6,7 +6,7 @@ Steps, each a function of ``(spark, sf_dir)`` plus parameters:
 2. ``feed_ingest``: per-file sums of state-33 movements by period, cell and
    movement label (persisted once per session and reused).
 3. ``reconcile_feeds``: on-time + late - cancelled on the dense on-time grid;
-   ``reconcile_feeds_fanout`` keeps the reference's unmerged arithmetic.
+   ``reconcile_feeds_fanout`` keeps the unmerged per-file (fan-out) arithmetic.
 4. ``monthly_flows``: admitted, separated and net per month and cell.
 5. ``census_baseline``: opening stock per cell from the census year-end.
 6. ``stock_panel``: running stock and 12-row lag (exported by ``pipeline``).
@@ -79,7 +79,7 @@ def reconcile_feeds(spark: SparkSession, sf_dir: str, params: Params = DEFAULT)
 
 
 def reconcile_feeds_fanout(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> DataFrame:
-    """One row per pairing of unmerged per-file rows, as the reference nets them."""
+    """One row per pairing of unmerged per-file rows (the fan-out netting)."""
     return rec.reconcile_fanout_rows(feed_totals(spark, sf_dir, params))
 
 
@@ -100,7 +100,7 @@ def reconciled(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
     """Reconciled KEY table in one of three modes.
 
     ``merge`` sums each feed over its files first; ``fanout`` keeps the
-    reference's unmerged per-file arithmetic; ``ontime`` ignores the late
+    unmerged per-file (fan-out) arithmetic; ``ontime`` ignores the late
     and cancelled feeds.
     """
     totals = feed_totals(spark, sf_dir, params)
@@ -182,7 +182,7 @@ def stock_panel_merged(spark: SparkSession, sf_dir: str, params: Params = DEFAUL
 
 
 def stock_panel_fanout(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> DataFrame:
-    """The panel with the reference's unmerged per-file arithmetic."""
+    """The panel with the unmerged per-file (fan-out) arithmetic for corrections."""
     return stock_panel(spark, sf_dir, params, "fanout")
 
 

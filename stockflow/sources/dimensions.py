@@ -31,7 +31,7 @@ def activity_sections_clean(activity_sections: DataFrame) -> DataFrame:
 
 
 def load_dimensions(code_dictionary: DataFrame, activity_sections: DataFrame) -> dict[str, DataFrame]:
-    """Both reference tables, keyed by name."""
+    """Both code tables, keyed by name."""
     return {
         "dictionary": dictionary_codes(code_dictionary),
         "sections": activity_sections_clean(activity_sections),
