@@ -144,18 +144,26 @@ def top_municipalities_net(spark: SparkSession, sf_dir: str, params: Params = DE
 
 
 def cell_flow_anomalies(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
-                        min_months: int = 12, threshold: float = 3.0) -> DataFrame:
-    """Months whose net flow lies more than three standard deviations from the cell mean."""
+                        min_months: int = 12, threshold: int = 3) -> DataFrame:
+    """Months whose net flow lies more than three standard deviations from the cell mean.
+
+    The test is done in exact integer arithmetic: with n rows, S = Σnet and
+    Q = Σnet², |net − S/n| > k·σ (population σ) is (n·net − S)² > k²·(n·Q − S²),
+    so rows at exactly k deviations are never decided by rounding.
+    """
     f = E.monthly_flows(spark, sf_dir, params).where(
         F.col("year").isNotNull() & F.col("month").isNotNull())
     w = Window.partitionBy(*CELL)
-    f = (f.withColumn("_n", F.count(F.lit(1)).over(w))
-         .withColumn("_mean", F.avg(F.col("net").cast("double")).over(w))
-         .withColumn("_sd", F.stddev_pop(F.col("net").cast("double")).over(w)))
-    dev = F.col("net") - F.col("_mean")
-    return f.where((F.col("_n") >= min_months) & (F.col("_sd") > 0)
-                   & (F.abs(dev) > threshold * F.col("_sd"))).select(
-        "year", "month", *CELL, "net", (dev / F.col("_sd")).alias("z"))
+    net = F.col("net").cast("decimal(38,0)")
+    f = (f.withColumn("_n", F.count(F.lit(1)).over(w).cast("decimal(38,0)"))
+         .withColumn("_s", F.sum(net).over(w))
+         .withColumn("_q", F.sum(net * net).over(w)))
+    spread = F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")
+    dev = F.col("_n") * net - F.col("_s")
+    z = (dev.cast("double") / F.sqrt(spread.cast("double")))
+    return f.where((F.col("_n") >= min_months) & (spread > 0)
+                   & (dev * dev > threshold * threshold * spread)).select(
+        "year", "month", *CELL, "net", z.alias("z"))
 
 
 def _census_code_text(mapping: dict[str, int], col: str):

@@ -7,7 +7,7 @@ them and compare the Spark jobs row for row.
 
 from __future__ import annotations
 
-from stockflow.plans.employment_sql import LANDING_STATUS_CTE, TYPED_LINES_CTE
+from stockflow.plans.employment_sql import LANDING_STATUS_CTE, MONTHLY_FLOWS_SQL, TYPED_LINES_CTE
 
 _W = "WITH " + TYPED_LINES_CTE
 
@@ -147,3 +147,15 @@ SELECT s.landing_id, s.source_file, s.line_count AS expected, coalesce(f.found,
                 AND (coalesce(f.found, 0) = 0 OR f.max_line = s.line_count), false) AS complete
 FROM lf_status s LEFT JOIN f ON s.landing_id = f.landing_id WHERE s.status = 'used'
 """
+
+CELL_FLOW_ANOMALIES_SQL = "WITH f AS (" + MONTHLY_FLOWS_SQL + """),
+g AS (
+  SELECT *, count(*) OVER w AS n, sum(net) OVER w AS s, sum(net * net) OVER w AS q
+  FROM f WHERE year IS NOT NULL AND month IS NOT NULL
+  WINDOW w AS (PARTITION BY municipality, education, race, sex)
+)
+SELECT year, month, municipality, education, race, sex, net,
+       (n * net - s) / sqrt(n * q - s * s) AS z
+FROM g
+WHERE n >= 12 AND n * q - s * s > 0 AND (n * net - s) * (n * net - s) > 9 * (n * q - s * s)
+"""

@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same
 from conftest import duck
 from stockflow.plans import line_reports as R
+from stockflow.plans import panel_reports as P
 from stockflow.plans import quality as Q
 from stockflow.plans import reports_sql as S
 
@@ -24,6 +25,7 @@ CASES = [
     (Q.census_turnover_rates, S.CENSUS_TURNOVER_SQL),
     (Q.census_validation, S.CENSUS_VALIDATION_SQL),
     (Q.landing_completeness, S.LANDING_COMPLETENESS_SQL),
+    (P.cell_flow_anomalies, S.CELL_FLOW_ANOMALIES_SQL),
 ]
 
 
