@@ -7,7 +7,8 @@ them and compare the Spark jobs row for row.
 
 from __future__ import annotations
 
-from stockflow.plans.employment_sql import LANDING_STATUS_CTE, MONTHLY_FLOWS_SQL, TYPED_LINES_CTE
+from stockflow.plans.employment_sql import (LANDING_STATUS_CTE, MONTHLY_FLOWS_SQL, STOCK_PANEL_SQL,
+                                           TYPED_LINES_CTE)
 
 _W = "WITH " + TYPED_LINES_CTE
 
@@ -159,3 +160,63 @@ SELECT year, month, municipality, education, race, sex, net,
 FROM g
 WHERE n >= 12 AND n * q - s * s > 0 AND (n * net - s) * (n * net - s) > 9 * (n * q - s * s)
 """
+
+_PANEL = "WITH p AS (" + STOCK_PANEL_SQL + ")\n"
+
+STOCK_YOY_SQL = _PANEL + """
+SELECT year, month, municipality, education, race, sex, stock,
+       stock - stock_lag_12 AS change,
+       CASE WHEN stock_lag_12 <> 0 THEN (stock - stock_lag_12) / stock_lag_12 END AS growth
+FROM p WHERE stock_lag_12 IS NOT NULL
+"""
+
+MUNICIPALITY_SERIES_SQL = _PANEL + """
+SELECT year, month, municipality, sum(admitted) AS admitted, sum(separated) AS separated,
+       sum(net) AS net, sum(stock) AS stock, count(*) AS cells
+FROM p GROUP BY ALL
+"""
+
+TOP_MUNICIPALITIES_SQL = "WITH f AS (" + MONTHLY_FLOWS_SQL + """),
+m AS (
+  SELECT year, month, municipality, sum(net) AS net FROM f
+  WHERE municipality IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL GROUP BY ALL
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY year, month
+                                   ORDER BY net DESC, municipality) AS rank FROM m)
+SELECT year, month, rank, municipality, net FROM r WHERE rank <= 10
+"""
+
+LOOKUP_CELL_SQL = _PANEL + """
+SELECT * FROM p WHERE year = 2025 AND month = 8 AND municipality = 330450
+                  AND education = 1 AND race = 1 AND sex = 1
+"""
+
+STATE_MONTHLY_FLOWS_SQL = _W + """
+, s AS (SELECT state, CAST(period // 100 AS INTEGER) AS year, CAST(period % 100 AS INTEGER) AS month,
+               net, CASE WHEN feed = 'exc' THEN -1 ELSE 1 END AS sign
+        FROM typed_lines WHERE period IS NOT NULL)
+SELECT state, year, month,
+       CAST(coalesce(sum(sign * net) FILTER (WHERE net = 1), 0) AS BIGINT) AS admitted,
+       CAST(coalesce(sum(sign * net) FILTER (WHERE net IS NOT NULL AND net <> 1), 0) AS BIGINT)
+         AS separated,
+       CAST(coalesce(sum(sign * net) FILTER (WHERE net IS NOT NULL), 0) AS BIGINT) AS net
+FROM s GROUP BY ALL
+"""
+
+CENSUS_PAY_BY_CELL_SQL = """
+WITH k AS (
+  SELECT CASE WHEN regexp_full_match(trim(substr(id_municipio, 1, 6)), '-?[0-9]+')
+              THEN TRY_CAST(trim(substr(id_municipio, 1, 6)) AS INTEGER) END AS municipality,
+         CASE WHEN TRY_CAST(trim(grau_instrucao_apos_2005) AS INTEGER) = -1 THEN 99
+              WHEN regexp_full_match(trim(grau_instrucao_apos_2005), '-?[0-9]+')
+              THEN TRY_CAST(trim(grau_instrucao_apos_2005) AS INTEGER) END AS education,
+         CASE raca_cor WHEN '1' THEN 5 WHEN '2' THEN 1 WHEN '4' THEN 2 WHEN '6' THEN 4
+                       WHEN '8' THEN 3 WHEN '9' THEN 9 WHEN '-1' THEN 6 END AS race,
+         CASE sexo WHEN '1' THEN 1 WHEN '2' THEN 3 WHEN '-1' THEN 9 END AS sex,
+         valor_remuneracao_media
+  FROM job_links WHERE ano = 2023 AND sigla_uf = 'RJ' AND vinculo_ativo_3112 = '1'
+)
+SELECT municipality, education, race, sex, count(*) AS links,
+       avg(valor_remuneracao_media) AS mean_pay
+FROM k GROUP BY ALL
+"""

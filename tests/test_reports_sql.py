@@ -26,6 +26,11 @@ CASES = [
     (Q.census_validation, S.CENSUS_VALIDATION_SQL),
     (Q.landing_completeness, S.LANDING_COMPLETENESS_SQL),
     (P.cell_flow_anomalies, S.CELL_FLOW_ANOMALIES_SQL),
+    (P.stock_yoy_change, S.STOCK_YOY_SQL),
+    (P.municipality_stock_series, S.MUNICIPALITY_SERIES_SQL),
+    (P.top_municipalities_net, S.TOP_MUNICIPALITIES_SQL),
+    (R.state_monthly_flows, S.STATE_MONTHLY_FLOWS_SQL),
+    (Q.census_pay_by_cell, S.CENSUS_PAY_BY_CELL_SQL),
 ]
 
 
