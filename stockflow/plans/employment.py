@@ -51,7 +51,9 @@ def file_aggregates(spark: SparkSession, sf_dir: str, params: Params = DEFAULT)
     def build() -> DataFrame:
         lines = typed_lines(read_table(spark, sf_dir, "movements"),
                             read_table(spark, sf_dir, "landed_files"),
-                            params.first_month, params.last_month)
+                            params.first_month, params.last_month,
+                            columns=["feed", "source_file", "file_month", "state", *KEY,
+                                     "net", "wage"])
         return (lines.groupBy("feed", "source_file", "landing_id", "file_month", "state", *KEY)
                 .agg(F.coalesce(F.sum("net"), F.lit(0)).cast("bigint").alias("net"),
                      F.coalesce(F.sum("wage"), F.lit(0)).cast("decimal(18,2)").alias("wage")))

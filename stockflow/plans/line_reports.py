@@ -22,11 +22,15 @@ from stockflow.storage import read_table, small_side
 
 
 def lines(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
-          where: Column | None = None) -> DataFrame:
-    """Typed, de-duplicated lines of the used landings in the window."""
+          where: Column | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Typed, de-duplicated lines of the used landings in the window.
+
+    Passing the ``columns`` a report needs lets the scan read only those
+    fields and de-duplicate with a hash aggregate.
+    """
     return typed_lines(read_table(spark, sf_dir, "movements"),
                        read_table(spark, sf_dir, "landed_files"),
-                       params.first_month, params.last_month, where=where)
+                       params.first_month, params.last_month, where=where, columns=columns)
 
 
 def _feed(*feeds: str) -> Column:
@@ -62,7 +66,8 @@ def _section() -> Column:
 def late_filing_delay_profile(spark: SparkSession, sf_dir: str,
                               params: Params = DEFAULT) -> DataFrame:
     """Late-filing line counts per file month and delay in months, all states."""
-    ls = lines(spark, sf_dir, params, where=_feed("fora") & F.col("period").isNotNull())
+    ls = lines(spark, sf_dir, params, where=_feed("fora") & F.col("period").isNotNull(),
+               columns=["file_month", "period"])
     fy, fm = split_period("file_month")
     py, pm = split_period("period")
     delay = (fy * 12 + fm - py * 12 - pm).cast("int")
@@ -76,7 +81,8 @@ def late_filing_delay_profile(spark: SparkSession, sf_dir: str,
 
 def cancellation_rate(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Cancelled over on-time line counts per period, all states."""
-    ls = lines(spark, sf_dir, params, where=_feed("mov", "exc") & F.col("period").isNotNull())
+    ls = lines(spark, sf_dir, params, where=_feed("mov", "exc") & F.col("period").isNotNull(),
+               columns=["feed", "period"])
     out = ls.groupBy("period").agg(
         F.count(F.when(F.col("feed") == "mov", F.lit(1))).cast("bigint").alias("ontime"),
         F.count(F.when(F.col("feed") == "exc", F.lit(1))).cast("bigint").alias("cancelled"))
@@ -91,7 +97,8 @@ def hire_wage_median_by_education(spark: SparkSession, sf_dir: str,
     """Exact median fixed wage of on-time hires per year and education."""
     ls = lines(spark, sf_dir, params,
                where=_feed("mov") & (F.col("state") == params.state) & (F.col("net") == 1)
-               & F.col("wage").isNotNull() & (F.col("wage") > 0))
+               & F.col("wage").isNotNull() & (F.col("wage") > 0),
+               columns=["period", "education", "wage"])
     year, _ = split_period("period")
     ls = ls.select(year.alias("year"), "education", "wage")
     return exact_median(ls, ["year", "education"], "wage", count_col="hires")
@@ -102,7 +109,8 @@ def intermittent_contract_share(spark: SparkSession, sf_dir: str,
     """Share of on-time hires on intermittent contracts per month and municipality."""
     ls = lines(spark, sf_dir, params,
                where=_feed("mov") & (F.col("state") == params.state) & (F.col("net") == 1)
-               & F.col("period").isNotNull())
+               & F.col("period").isNotNull(),
+               columns=["period", "municipality", "intermittent_raw"])
     out = ls.groupBy("period", "municipality").agg(
         F.count(F.lit(1)).cast("bigint").alias("hires"),
         F.count(F.when(F.col("intermittent_raw") == "1", F.lit(1))).cast("bigint")
@@ -130,7 +138,8 @@ def age_band(age: Column) -> Column:
 def age_band_flows(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Monthly signed hires and separations of the state per age band."""
     ls = lines(spark, sf_dir, params,
-               where=(F.col("state") == params.state) & F.col("period").isNotNull())
+               where=(F.col("state") == params.state) & F.col("period").isNotNull(),
+               columns=["feed", "period", "net", "age_raw"])
     ls = ls.withColumn("band", age_band(code_int("age_raw")))
     return _with_net(ls.groupBy("period", "band").agg(*_signed_flows()))
 
@@ -140,7 +149,7 @@ def establishment_size_flows(spark: SparkSession, sf_dir: str,
     """On-time hires and separations per month and establishment size band."""
     ls = lines(spark, sf_dir, params,
                where=_feed("mov") & (F.col("state") == params.state)
-               & F.col("period").isNotNull())
+               & F.col("period").isNotNull(), columns=["period", "net", "size_raw"])
     return ls.groupBy("period", code_int("size_raw").alias("size")).agg(
         F.count(F.when(F.col("net") == 1, F.lit(1))).cast("bigint").alias("hires"),
         F.count(F.when(F.col("net").isNotNull() & (F.col("net") != 1), F.lit(1)))
@@ -150,7 +159,8 @@ def establishment_size_flows(spark: SparkSession, sf_dir: str,
 def movement_type_breakdown(spark: SparkSession, sf_dir: str,
                             params: Params = DEFAULT) -> DataFrame:
     """Line counts per feed, period and movement type code in the state."""
-    ls = lines(spark, sf_dir, params, where=F.col("state") == params.state)
+    ls = lines(spark, sf_dir, params, where=F.col("state") == params.state,
+               columns=["feed", "period", "movement_type"])
     return ls.groupBy("feed", "period", "movement_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"))
 

@@ -56,12 +56,18 @@ def type_lines(raw: DataFrame) -> DataFrame:
 
 def typed_lines(movements: DataFrame, landed_files: DataFrame, first_month: int | None,
                 last_month: int | None, where: Column | None = None,
-                dedupe: bool = True) -> DataFrame:
+                dedupe: bool = True, columns: list[str] | None = None) -> DataFrame:
     """Typed lines of used landings in the file-month window, each line once.
 
     ``where`` is a predicate over typed columns applied before the
     de-duplication (copies are equal in every field, so this is safe).
     Without a window (``first_month`` None) all file months are read.
+
+    With ``columns``, only ``landing_id``, ``line_no`` and those columns are
+    kept and repeated lines are removed with a ``distinct`` over them: since
+    repeated ``(landing_id, line_no)`` lines are copies, this equals keeping
+    one line per pair, and it plans as a hash aggregate that also drops
+    copies map-side before the shuffle.
     """
     used = small_side(used_landings(landed_files, first_month, last_month).select("landing_id"))
     raw = movements
@@ -71,6 +77,10 @@ def typed_lines(movements: DataFrame, landed_files: DataFrame, first_month: int
     lines = type_lines(raw)
     if where is not None:
         lines = lines.where(where)
+    if columns is not None:
+        keep = ["landing_id", "line_no", *[c for c in columns if c not in ("landing_id", "line_no")]]
+        lines = lines.select(*keep)
+        return lines.distinct() if dedupe else lines
     if dedupe:
         lines = lines.dropDuplicates(["landing_id", "line_no"])
     return lines
