@@ -130,7 +130,7 @@ RECONCILED_KEYS_SQL = ("WITH " + _GRID_CTE +
                        "\nSELECT period, municipality, education, race, sex, movement, net, wage"
                        " FROM reconciled\n")
 
-_FLOWS_CTE = _GRID_CTE + """,
+FLOWS_CTE = _GRID_CTE + """,
 flows AS (
   SELECT CAST(period // 100 AS INTEGER) AS year, CAST(period % 100 AS INTEGER) AS month,
          municipality, education, race, sex,
@@ -140,10 +140,10 @@ flows AS (
   GROUP BY ALL
 )"""
 
-MONTHLY_FLOWS_SQL = ("WITH " + _FLOWS_CTE +
+MONTHLY_FLOWS_SQL = ("WITH " + FLOWS_CTE +
                      "\nSELECT *, CAST(admitted + separated AS BIGINT) AS net FROM flows\n")
 
-_CENSUS_CTE = """
+CENSUS_CTE = """
 kept_links AS (
   SELECT CAST(ano AS INTEGER) AS year,
          CASE WHEN regexp_full_match(trim(substr(id_municipio, 1, 6)), '-?[0-9]+')
@@ -161,12 +161,12 @@ baseline AS (
   FROM kept_links GROUP BY ALL
 )"""
 
-CENSUS_BASELINE_SQL = "WITH " + _CENSUS_CTE + "\nSELECT * FROM baseline\n"
+CENSUS_BASELINE_SQL = "WITH " + CENSUS_CTE + "\nSELECT * FROM baseline\n"
 
-CENSUS_TOTAL_COUNT_SQL = ("WITH " + _CENSUS_CTE + "\nSELECT *, CAST(count(*) OVER () AS BIGINT)"
+CENSUS_TOTAL_COUNT_SQL = ("WITH " + CENSUS_CTE + "\nSELECT *, CAST(count(*) OVER () AS BIGINT)"
                           " AS total FROM kept_links\n")
 
-STOCK_PANEL_SQL = "WITH " + _FLOWS_CTE + "," + _CENSUS_CTE + """,
+STOCK_PANEL_SQL = "WITH " + FLOWS_CTE + "," + CENSUS_CTE + """,
 rows AS (
   SELECT year, month, municipality, education, race, sex, admitted, separated,
          admitted + separated AS net, 0 AS is_baseline FROM flows

@@ -7,8 +7,8 @@ them and compare the Spark jobs row for row.
 
 from __future__ import annotations
 
-from stockflow.plans.employment_sql import (LANDING_STATUS_CTE, MONTHLY_FLOWS_SQL, STOCK_PANEL_SQL,
-                                           TYPED_LINES_CTE)
+from stockflow.plans.employment_sql import (CENSUS_CTE, FLOWS_CTE, LANDING_STATUS_CTE,
+                                           MONTHLY_FLOWS_SQL, STOCK_PANEL_SQL, TYPED_LINES_CTE)
 
 _W = "WITH " + TYPED_LINES_CTE
 
@@ -220,3 +220,24 @@ SELECT municipality, education, race, sex, count(*) AS links,
        avg(valor_remuneracao_media) AS mean_pay
 FROM k GROUP BY ALL
 """
+
+BASELINE_ORPHANS_SQL = "WITH " + FLOWS_CTE + "," + CENSUS_CTE + """
+SELECT b.municipality, b.education, b.race, b.sex, b.stock FROM baseline b
+WHERE NOT EXISTS (SELECT 1 FROM flows f WHERE f.municipality IS NOT DISTINCT FROM b.municipality
+                  AND f.education IS NOT DISTINCT FROM b.education
+                  AND f.race IS NOT DISTINCT FROM b.race AND f.sex IS NOT DISTINCT FROM b.sex)
+"""
+
+TOP_OCCUPATIONS_SQL = _W + """
+, c AS (
+  SELECT CAST(period // 100 AS INTEGER) AS year, municipality, occupation_raw AS occupation,
+         count(*) AS hires
+  FROM typed_lines
+  WHERE feed = 'mov' AND state = 33 AND net = 1 AND municipality IS NOT NULL
+    AND regexp_full_match(occupation_raw, '[0-9]{6}')
+  GROUP BY ALL
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY year, municipality
+                                   ORDER BY hires DESC, occupation) AS rank FROM c)
+SELECT year, municipality, CAST(rank AS INTEGER) AS rank, occupation, hires FROM r WHERE rank <= 5
+"""

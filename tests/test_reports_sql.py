@@ -31,6 +31,8 @@ CASES = [
     (P.top_municipalities_net, S.TOP_MUNICIPALITIES_SQL),
     (R.state_monthly_flows, S.STATE_MONTHLY_FLOWS_SQL),
     (Q.census_pay_by_cell, S.CENSUS_PAY_BY_CELL_SQL),
+    (P.baseline_orphan_cells, S.BASELINE_ORPHANS_SQL),
+    (R.top_occupations_by_hires, S.TOP_OCCUPATIONS_SQL),
 ]
 
 
