@@ -99,7 +99,7 @@ STATE_FILE_SUMS_SQL = "WITH " + _FILE_SUMS_CTE + "\nSELECT * FROM file_sums\n"
 _KEYS = ["period", "municipality", "education", "race", "sex", "movement"]
 _ON = " AND ".join(f"g.{k} IS NOT DISTINCT FROM {{a}}.{k}" for k in _KEYS)
 
-_GRID_CTE = _FILE_SUMS_CTE + """,
+GRID_CTE = _FILE_SUMS_CTE + """,
 feed_sums AS (
   SELECT feed, period, municipality, education, race, sex, movement,
          sum(net) AS net, sum(wage) AS wage, count(*) AS file_rows
@@ -126,11 +126,11 @@ reconciled AS (
   LEFT JOIN (SELECT * FROM feed_sums WHERE feed = 'exc') e ON """ + _ON.format(a="e") + """
 )"""
 
-RECONCILED_KEYS_SQL = ("WITH " + _GRID_CTE +
+RECONCILED_KEYS_SQL = ("WITH " + GRID_CTE +
                        "\nSELECT period, municipality, education, race, sex, movement, net, wage"
                        " FROM reconciled\n")
 
-FLOWS_CTE = _GRID_CTE + """,
+FLOWS_CTE = GRID_CTE + """,
 flows AS (
   SELECT CAST(period // 100 AS INTEGER) AS year, CAST(period % 100 AS INTEGER) AS month,
          municipality, education, race, sex,

@@ -7,7 +7,7 @@ them and compare the Spark jobs row for row.
 
 from __future__ import annotations
 
-from stockflow.plans.employment_sql import (CENSUS_CTE, FLOWS_CTE, LANDING_STATUS_CTE,
+from stockflow.plans.employment_sql import (CENSUS_CTE, FLOWS_CTE, GRID_CTE, LANDING_STATUS_CTE,
                                            MONTHLY_FLOWS_SQL, STOCK_PANEL_SQL, TYPED_LINES_CTE)
 
 _W = "WITH " + TYPED_LINES_CTE
@@ -241,3 +241,37 @@ r AS (SELECT *, row_number() OVER (PARTITION BY year, municipality
                                    ORDER BY hires DESC, occupation) AS rank FROM c)
 SELECT year, municipality, CAST(rank AS INTEGER) AS rank, occupation, hires FROM r WHERE rank <= 5
 """
+
+_KEYS = ["period", "municipality", "education", "race", "sex", "movement"]
+
+
+def _same_key(a: str, b: str) -> str:
+    return " AND ".join(f"{a}.{k} IS NOT DISTINCT FROM {b}.{k}" for k in _KEYS)
+
+
+GRID_COVERAGE_SQL = "WITH " + GRID_CTE + """
+SELECT g.period, count(*) AS grid_rows,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM feed_sums m WHERE m.feed = 'mov' AND """ + \
+    _same_key("m", "g") + """)) AS observed,
+       count(*) - count(*) FILTER (WHERE EXISTS (SELECT 1 FROM feed_sums m
+                                   WHERE m.feed = 'mov' AND """ + _same_key("m", "g") + """))
+         AS filled
+FROM grid g GROUP BY g.period
+"""
+
+DROPPED_CORRECTIONS_SQL = "WITH " + GRID_CTE + """
+SELECT s.feed, s.period, s.municipality, s.education, s.race, s.sex, s.movement,
+       CAST(s.net AS BIGINT) AS net, CAST(s.wage AS DECIMAL(28,2)) AS wage
+FROM feed_sums s
+WHERE s.feed IN ('fora', 'exc')
+  AND NOT EXISTS (SELECT 1 FROM grid g WHERE """ + _same_key("g", "s") + """)
+"""
+
+CORRECTION_IMPACT_SQL = "WITH " + GRID_CTE + """
+, kept AS (SELECT * FROM reconciled
+           WHERE education IS NOT NULL AND education <> 80 AND movement IS NOT NULL)
+SELECT CAST(period // 100 AS INTEGER) AS year, CAST(period % 100 AS INTEGER) AS month,
+       CAST(sum(ontime_net) AS BIGINT) AS ontime_net, CAST(sum(net) AS BIGINT) AS reconciled_net,
+       CAST(sum(net) - sum(ontime_net) AS BIGINT) AS diff
+FROM kept GROUP BY ALL
+"""

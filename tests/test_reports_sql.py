@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same
 from conftest import duck
+from stockflow.plans import employment as E
 from stockflow.plans import line_reports as R
 from stockflow.plans import panel_reports as P
 from stockflow.plans import quality as Q
@@ -33,6 +34,9 @@ CASES = [
     (Q.census_pay_by_cell, S.CENSUS_PAY_BY_CELL_SQL),
     (P.baseline_orphan_cells, S.BASELINE_ORPHANS_SQL),
     (R.top_occupations_by_hires, S.TOP_OCCUPATIONS_SQL),
+    (E.grid_coverage, S.GRID_COVERAGE_SQL),
+    (E.dropped_corrections, S.DROPPED_CORRECTIONS_SQL),
+    (P.correction_impact, S.CORRECTION_IMPACT_SQL),
 ]
 
 
