@@ -119,7 +119,13 @@ reconciled AS (
          CAST(coalesce(m.net, 0) + coalesce(f.net, 0) - coalesce(e.net, 0) AS BIGINT) AS net,
          CAST(coalesce(m.wage, 0) + coalesce(f.wage, 0) - coalesce(e.wage, 0)
               AS DECIMAL(18,2)) AS wage,
-         CAST(coalesce(m.net, 0) AS BIGINT) AS ontime_net
+         CAST(coalesce(m.net, 0) AS BIGINT) AS ontime_net,
+         CAST(greatest(coalesce(f.file_rows, 0), 1) * greatest(coalesce(e.file_rows, 0), 1)
+              * coalesce(m.net, 0)
+              + greatest(coalesce(m.file_rows, 0), 1) * greatest(coalesce(e.file_rows, 0), 1)
+              * coalesce(f.net, 0)
+              - greatest(coalesce(m.file_rows, 0), 1) * greatest(coalesce(f.file_rows, 0), 1)
+              * coalesce(e.net, 0) AS BIGINT) AS fanout_net
   FROM grid g
   LEFT JOIN (SELECT * FROM feed_sums WHERE feed = 'mov') m ON """ + _ON.format(a="m") + """
   LEFT JOIN (SELECT * FROM feed_sums WHERE feed = 'fora') f ON """ + _ON.format(a="f") + """
@@ -130,16 +136,22 @@ RECONCILED_KEYS_SQL = ("WITH " + GRID_CTE +
                        "\nSELECT period, municipality, education, race, sex, movement, net, wage"
                        " FROM reconciled\n")
 
-FLOWS_CTE = GRID_CTE + """,
+def _flows_cte(net: str) -> str:
+    return GRID_CTE + f""",
 flows AS (
   SELECT CAST(period // 100 AS INTEGER) AS year, CAST(period % 100 AS INTEGER) AS month,
          municipality, education, race, sex,
-         CAST(coalesce(sum(CASE WHEN movement = 'Admitido' THEN net END), 0) AS BIGINT) AS admitted,
-         CAST(coalesce(sum(CASE WHEN movement = 'Demitido' THEN net END), 0) AS BIGINT) AS separated
+         CAST(coalesce(sum(CASE WHEN movement = 'Admitido' THEN {net} END), 0) AS BIGINT)
+           AS admitted,
+         CAST(coalesce(sum(CASE WHEN movement = 'Demitido' THEN {net} END), 0) AS BIGINT)
+           AS separated
   FROM reconciled WHERE education IS NOT NULL AND education <> 80
   GROUP BY ALL
 )"""
 
+
+FLOWS_CTE = _flows_cte("net")
+
 MONTHLY_FLOWS_SQL = ("WITH " + FLOWS_CTE +
                      "\nSELECT *, CAST(admitted + separated AS BIGINT) AS net FROM flows\n")
 
@@ -166,7 +178,20 @@ CENSUS_BASELINE_SQL = "WITH " + CENSUS_CTE + "\nSELECT * FROM baseline\n"
 CENSUS_TOTAL_COUNT_SQL = ("WITH " + CENSUS_CTE + "\nSELECT *, CAST(count(*) OVER () AS BIGINT)"
                           " AS total FROM kept_links\n")
 
-STOCK_PANEL_SQL = "WITH " + FLOWS_CTE + "," + CENSUS_CTE + """,
+_ROW_LAG = """CAST(lag(stock, 12) OVER (PARTITION BY municipality, education, race, sex
+                                 ORDER BY year NULLS LAST, month NULLS LAST, is_baseline)
+            AS BIGINT)"""
+_CALENDAR_LAG = """CAST((SELECT q.stock FROM panel q
+             WHERE q.municipality IS NOT DISTINCT FROM panel.municipality
+               AND q.education IS NOT DISTINCT FROM panel.education
+               AND q.race IS NOT DISTINCT FROM panel.race
+               AND q.sex IS NOT DISTINCT FROM panel.sex
+               AND q.year * 12 + q.month = panel.year * 12 + panel.month - 12
+             ORDER BY q.is_baseline DESC LIMIT 1) AS BIGINT)"""
+
+
+def _stock_panel_sql(net: str = "net", lag: str = _ROW_LAG) -> str:
+    return "WITH " + _flows_cte(net) + "," + CENSUS_CTE + f""",
 rows AS (
   SELECT year, month, municipality, education, race, sex, admitted, separated,
          admitted + separated AS net, 0 AS is_baseline FROM flows
@@ -183,12 +208,16 @@ panel AS (
 SELECT year, month, municipality, education, race, sex,
        CAST(admitted AS BIGINT) AS admitted, CAST(separated AS BIGINT) AS separated,
        CAST(net AS BIGINT) AS net, stock,
-       CAST(lag(stock, 12) OVER (PARTITION BY municipality, education, race, sex
-                                 ORDER BY year NULLS LAST, month NULLS LAST, is_baseline)
-            AS BIGINT) AS stock_lag_12
+       {lag} AS stock_lag_12
 FROM panel
 """
 
+
+STOCK_PANEL_SQL = _stock_panel_sql()
+STOCK_PANEL_FANOUT_SQL = _stock_panel_sql("fanout_net")
+STOCK_PANEL_ONTIME_SQL = _stock_panel_sql("ontime_net")
+STOCK_PANEL_CALENDAR_LAG_SQL = _stock_panel_sql(lag=_CALENDAR_LAG)
+
 DICTIONARY_CODES_SQL = """
 SELECT id_tabela, nome_coluna, chave, cobertura_temporal, valor FROM code_dictionary
 WHERE nome_coluna IN ('sexo', 'raca_cor', 'grau_instrucao_apos_2005')

@@ -19,6 +19,9 @@ CASES = [
     (E.census_total_count, Q.CENSUS_TOTAL_COUNT_SQL),
     (E.stock_panel_merged, Q.STOCK_PANEL_SQL),
     (stock_panel_end_to_end, Q.STOCK_PANEL_SQL),
+    (E.stock_panel_fanout, Q.STOCK_PANEL_FANOUT_SQL),
+    (E.stock_panel_ontime_only, Q.STOCK_PANEL_ONTIME_SQL),
+    (E.stock_panel_calendar_lag, Q.STOCK_PANEL_CALENDAR_LAG_SQL),
     (E.dictionary_codes, Q.DICTIONARY_CODES_SQL),
     (E.activity_sections_clean, Q.ACTIVITY_SECTIONS_CLEAN_SQL),
 ]
