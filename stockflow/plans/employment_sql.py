@@ -227,3 +227,11 @@ ACTIVITY_SECTIONS_CLEAN_SQL = """
 SELECT secao, replace(descricao_secao, '��gua', 'Água') AS descricao_secao
 FROM (SELECT DISTINCT secao, descricao_secao FROM activity_sections)
 """
+
+STATE_FILE_SUMS_BY_LANDING_SQL = "WITH " + TYPED_LINES_CTE + """
+SELECT feed, source_file, landing_id, period, municipality, education, race, sex, movement,
+       CAST(coalesce(sum(net), 0) AS BIGINT) AS net,
+       CAST(coalesce(sum(wage), 0) AS DECIMAL(18,2)) AS wage
+FROM typed_lines WHERE state = 33
+GROUP BY ALL
+"""

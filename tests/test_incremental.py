@@ -7,7 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same
+from conftest import duck
 from stockflow.plans import employment as E
+from stockflow.plans import employment_sql as Q
 from stockflow.plans import incremental as I
 from stockflow.plans.employment import KEY
 
@@ -22,6 +25,7 @@ def test_upsert_equals_feed_ingest(spark, odd_dir):
     want = E.file_aggregates(spark, odd_dir).where(F.col("state") == 33).select(
         "feed", "source_file", "landing_id", *KEY, "net", "wage")
     _same(got, want)
+    assert_same(got, duck(odd_dir), Q.STATE_FILE_SUMS_BY_LANDING_SQL)
 
 
 def test_restart_resumes_after_last_batch(spark, odd_dir):
