@@ -56,15 +56,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_base(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Filesystem path of a ``file:`` URI or plain path (for Python I/O)."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def persist(spark: SparkSession, df: DataFrame, name: str, key: tuple | None = None,
             partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the work folder and read it back.
