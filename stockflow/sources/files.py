@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import feed_url, month_series
+from stockflow.storage import small_side
 
 FETCH_SCHEMA = "url string, path string, size_bytes bigint, error string"
 
@@ -111,7 +112,8 @@ def scan_delimited(spark: SparkSession, root: str, headers: DataFrame,
     # The file path relative to the root is the file's source name.
     text = text.withColumn("source_file",
                            F.regexp_extract("_path", re.escape(plain) + "/(.*)$", 1))
-    hdr = F.broadcast(headers.select("source_file", F.split("header", sep).alias("_names")))
+    # One row per file: broadcast while the file count is within bound.
+    hdr = small_side(headers.select("source_file", F.split("header", sep).alias("_names")))
     rows = text.join(hdr, "source_file").where(F.col("line") != F.array_join("_names", sep))
     values = F.split(F.col("line"), sep, -1)
     fields = F.map_from_arrays(
