@@ -151,15 +151,46 @@ def panel_from_aggregates(aggs: DataFrame, baseline: DataFrame, params: Params)
     return rows.where(F.col("year").isNull() | (F.col("year") >= params.first_report_year))
 
 
+def merge_panel(old: DataFrame, new: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Merge ``new`` into ``old`` by key (NULL equal to NULL) in one full outer join.
+
+    Returns the merged rows (updated, inserted, and unchanged rows kept;
+    rows absent from ``new`` deleted) and one row of change counts.
+    """
+    o = old.withColumn("_in_old", F.lit(True)).alias("_o")
+    n = new.withColumn("_in_new", F.lit(True)).alias("_n")
+    cond = None
+    for k in keys:
+        e = F.col(f"_o.{k}").eqNullSafe(F.col(f"_n.{k}"))
+        cond = e if cond is None else cond & e
+    j = o.join(n, cond, "full")
+    in_old = F.coalesce(F.col("_o._in_old"), F.lit(False))
+    in_new = F.coalesce(F.col("_n._in_new"), F.lit(False))
+    values = [c for c in new.columns if c not in keys]
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"_o.{c}").eqNullSafe(F.col(f"_n.{c}"))
+    j = j.withColumn("_op", F.when(in_old & in_new & same, F.lit("kept"))
+                     .when(in_old & in_new, F.lit("updated"))
+                     .when(in_new, F.lit("inserted")).otherwise(F.lit("deleted")))
+    merged = j.where(in_new).select(*[F.col(f"_n.{c}") for c in new.columns])
+    counts = j.groupBy().pivot("_op", ["kept", "updated", "inserted", "deleted"]).agg(
+        F.count(F.lit(1)))
+    return merged, counts
+
+
 def panel_month_upsert(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
                        store_dir: str | None = None, months: list[int] | None = None) -> DataFrame:
     """Stored panel merged after each file month's landings are applied.
 
     After month m the stored panel equals the panel of all landings of file
     months up to m: rows whose values changed are updated, new rows
-    inserted and rows gone deleted, and only changed rows are rewritten.
+    inserted and rows gone deleted (one full outer join per month); the
+    counts of each kind are logged per month under ``changes``.
     """
-    store = VersionedTable(spark, f"{store_dir or work_dir(spark, 'panel_upsert')}/panel")
+    root = store_dir or work_dir(spark, "panel_upsert")
+    store = VersionedTable(spark, f"{root}/panel")
+    log = VersionedTable(spark, f"{root}/changes")
     aggs = E.file_aggregates(spark, sf_dir, params).where(F.col("state") == params.state)
     baseline = E.census_baseline(spark, sf_dir, params)
     keys = ["year", "month", *stock_ops.CELL]
@@ -170,16 +201,9 @@ def panel_month_upsert(spark: SparkSession, sf_dir: str, params: Params = DEFAUL
         if old is None:
             store.write(new, step)
             continue
-        changed = new.exceptAll(old.select(*new.columns))
-        gone = old.select(*keys).exceptAll(new.select(*keys))
-        stale = changed.select(*keys).unionByName(gone)
-        o, s = old.alias("_o"), stale.alias("_s")
-        cond = None
-        for k in keys:
-            e = F.col(f"_o.{k}").eqNullSafe(F.col(f"_s.{k}"))
-            cond = e if cond is None else cond & e
-        kept = o.join(s, cond, "left_anti").select(*[F.col(f"_o.{c}") for c in old.columns])
-        store.write(kept.unionByName(changed), step)
+        merged, counts = merge_panel(old, new, keys)
+        store.write(merged, step)
+        log.write(counts.withColumn("file_month", F.lit(month)), step)
     return store.latest()
 
 
