@@ -92,7 +92,10 @@ def reject_reason() -> Column:
 def validated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line of the used landings (all months), typed, with ``reject_reason``."""
     ls = typed_lines(read_table(spark, sf_dir, "movements"),
-                     read_table(spark, sf_dir, "landed_files"), None, None)
+                     read_table(spark, sf_dir, "landed_files"), None, None,
+                     columns=["source_file", "feed", "file_month", "period", "state",
+                              "municipality", "education", "race", "sex", "net", "wage",
+                              "wage_raw"])
     return ls.select("landing_id", "line_no", "source_file", "feed",
                      F.col("file_month").cast("int"), "period", "state", "municipality",
                      "education", "race", "sex", "net", "wage",
