@@ -12,6 +12,8 @@ from stockflow.params import Params
 # Publisher's file-name prefix of each feed: on-time movements, late
 # filings, cancellations.
 FEED_PREFIX = {"mov": "CAGEDMOV", "fora": "CAGEDFOR", "exc": "CAGEDEXC"}
+#: The publisher's folder of monthly archives.
+BASE_ADDRESS = "ftp://ftp.mtps.gov.br/pdet/microdados/NOVO%20CAGED"
 FEEDS = ("mov", "fora", "exc")
 
 

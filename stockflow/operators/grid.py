@@ -66,16 +66,12 @@ def explode_grid(domains: DataFrame, keys: list[str], group_cols: list[str],
     grid = domains.select(*group_cols, *[f"_dom_{k}" for k in keys])
     for k in spread_by:
         grid = explode(grid, k)
-    grid = grid.repartition(*partition_groups, *spread_by)
+    # A fixed number: adaptive execution would merge the few rows before they multiply.
+    spark = domains.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                2 * spark.sparkContext.defaultParallelism)
+    grid = grid.repartition(tasks, *partition_groups, *spread_by)
     for k in rest:
         grid = explode(grid, k)
     return grid.select(*group_cols, *keys)
 
-
-def dense_grid(df: DataFrame, keys: list[str], group_cols: list[str] = (),
-               spread_by: list[str] | None = None) -> DataFrame:
-    """All combinations of the observed values of ``keys`` (per group)."""
-    df, groups = with_group(df, list(group_cols))
-    grid = explode_grid(key_domains(df, keys, groups), keys, groups,
-                        list(spread_by or keys[:2]))
-    return grid if group_cols else grid.drop(GROUP)

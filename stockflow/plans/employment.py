@@ -25,7 +25,7 @@ from stockflow.operators import stock as stock_ops
 from stockflow.params import DEFAULT, Params
 from stockflow.sources import census, dimensions, landings
 from stockflow.sources.movements import typed_lines
-from stockflow.storage import persist, read_table
+from stockflow.storage import persist, read_table, table_version
 
 KEY = rec.KEY
 CELL = rec.CELL
@@ -58,7 +58,8 @@ def file_aggregates(spark: SparkSession, sf_dir: str, params: Params = DEFAULT)
                 .agg(F.coalesce(F.sum("net"), F.lit(0)).cast("bigint").alias("net"),
                      F.coalesce(F.sum("wage"), F.lit(0)).cast("decimal(18,2)").alias("wage")))
 
-    key = (sf_dir, params.first_month, params.last_month)
+    key = (table_version(spark, sf_dir, "movements", "landed_files"),
+           params.first_month, params.last_month)
     return persist(spark, build(), "file_aggregates", key=key)
 
 

@@ -5,9 +5,10 @@ in batches.  Each batch reads only its own landings' lines (an ``IN`` filter
 on ``landing_id`` that reaches the Parquet scan), aggregates them per file
 and KEY, and merges them into a stored table: a usable landing replaces all
 stored rows of its file; a failed or bad-header landing changes nothing.
-Every batch writes a new version of the table and then records its number,
-so a job stopped anywhere and restarted resumes after the last recorded
-batch and ends with each KEY counted once.
+Every batch writes a new version of the table and the ids of its landings, and
+then records its number.  A job stopped anywhere and restarted, with any batch
+size, applies exactly the landings that are not recorded yet, so new landings are
+never missed and each KEY is counted once.
 
 The landing log itself is small (one row per file attempt), so the batch
 plan is made on the driver from it; no movement data goes through the
@@ -81,20 +82,29 @@ class LandingIngest:
     def run(self, stop_after: int | None = None) -> DataFrame:
         """Apply the remaining batches; ``stop_after`` stops after that many."""
         plan = landing_plan(read_table(self.spark, self.sf_dir, "landed_files"), self.params)
-        batches = [plan[i:i + self.batch_size] for i in range(0, len(plan), self.batch_size)]
-        applied = 0
-        for index in range(self.last_batch() + 1, len(batches)):
+        done = self.applied()
+        left = [landing for landing in plan if landing["landing_id"] not in done]
+        first = self.last_batch() + 1
+        for applied, start in enumerate(range(0, len(left), self.batch_size)):
             if stop_after is not None and applied >= stop_after:
-                raise StoppedEarly(index)
-            self._apply(index, batches[index])
-            applied += 1
+                raise StoppedEarly(first + applied)
+            batch = left[start:start + self.batch_size]
+            done |= {landing["landing_id"] for landing in batch}
+            # The plan is in landing order, so the last usable landing of a file counts, also
+            # where an earlier one arrives in the log later.
+            newest = {landing["source_file"]: landing["landing_id"] for landing in plan
+                      if landing["usable"] and landing["landing_id"] in done}
+            self._apply(first + applied, batch, newest)
         return self.current()
 
-    def _apply(self, index: int, batch: list[dict]) -> None:
-        latest: dict[str, int] = {}
-        for landing in batch:
-            if landing["usable"]:
-                latest[landing["source_file"]] = landing["landing_id"]
+    def applied(self) -> set[int]:
+        """Ids of the landings that finished batches have applied."""
+        status = self.status.latest(before=self.last_batch() + 1)
+        return set() if status is None else {r["landing_id"] for r in status.select("landing_id").collect()}
+
+    def _apply(self, index: int, batch: list[dict], newest: dict[str, int]) -> None:
+        latest = {landing["source_file"]: landing["landing_id"] for landing in batch
+                  if newest.get(landing["source_file"]) == landing["landing_id"]}
         prev = self.table.latest(before=index)
         if latest:
             new = self._aggregate(sorted(latest.values())).select(*STORED_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockflow.params import DEFAULT, Params
 from stockflow.sources import landings as L
 from stockflow.sources.movements import typed_lines
-from stockflow.storage import persist, read_table, small_side, work_dir
+from stockflow.storage import persist, read_table, small_side, table_version, work_dir
 
 
 # ------------------------------------------------------------- landing log
@@ -109,7 +109,8 @@ def write_validation(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     tables; returns their paths.
     """
     out_dir = out_dir or work_dir(spark, "validation")
-    checked = persist(spark, validated_lines(spark, sf_dir), "validated_lines", key=(sf_dir,))
+    checked = persist(spark, validated_lines(spark, sf_dir), "validated_lines",
+                      key=table_version(spark, sf_dir, "movements", "landed_files"))
     checked.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode(
         "overwrite").parquet(f"{out_dir}/typed")
     checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
@@ -128,7 +129,8 @@ def movement_validation(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 def movement_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rejected lines per file and reason, with the first rejected line number."""
-    checked = persist(spark, validated_lines(spark, sf_dir), "validated_lines", key=(sf_dir,))
+    checked = persist(spark, validated_lines(spark, sf_dir), "validated_lines",
+                      key=table_version(spark, sf_dir, "movements", "landed_files"))
     return (checked.where(F.col("reject_reason").isNotNull())
             .groupBy("source_file", "reject_reason")
             .agg(F.count(F.lit(1)).cast("bigint").alias("lines"),

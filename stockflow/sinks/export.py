@@ -143,6 +143,8 @@ def export_workbooks(panel: DataFrame, out_dir: str, first_year: int, as_of: dt.
     per_file = sheet_rows - 1
     numbered = ordinal_within(panel.select(*columns), year_col, order)
     numbered = numbered.withColumn("_part", (F.col("_ord") / per_file).cast("int"))
+    sizes = panel.groupBy(F.col(year_col).alias("_year")).agg(F.count("*").alias("_rows"))
+    numbered = numbered.join(F.broadcast(sizes), F.col(year_col).eqNullSafe(F.col("_year"))).drop("_year")
     out_dir = out_dir.rstrip("/")
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -150,7 +152,9 @@ def export_workbooks(panel: DataFrame, out_dir: str, first_year: int, as_of: dt.
         year = pdf[year_col].iloc[0]
         part = int(pdf["_part"].iloc[0])
         year_txt = "null" if pd.isna(year) else str(int(year))
-        name = report_file_name(first_year, as_of, year_txt, ext=f"part{part:03d}.xlsx")
+        split = pdf["_rows"].iloc[0] > per_file
+        name = report_file_name(first_year, as_of, year_txt,
+                                ext=f"part{part:03d}.xlsx" if split else "xlsx")
         path = f"{out_dir}/year={year_txt}/{name}"
         _write_bytes(path, workbook_bytes(pdf[columns]))
         return pd.DataFrame({"year": [None if pd.isna(year) else int(year)], "part": [part],

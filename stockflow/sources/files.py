@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import feed_url, month_series
@@ -105,25 +105,29 @@ def scan_delimited(spark: SparkSession, root: str, headers: DataFrame,
     lacks that column.  Empty fields are NULL.
     """
     base = root.rstrip("/")
-    plain = re.sub(r"^file:(//)?", "", base)
+    plain = re.sub(r"^\w+:(//[^/]*)?(?=/)", "", base)
     text = (spark.read.option("recursiveFileLookup", "true").option("encoding", "UTF-8")
             .text(base).select(F.col("value").alias("line"),
                                F.col("_metadata.file_path").alias("_path")))
     # The file path relative to the root is the file's source name.
-    text = text.withColumn("source_file",
-                           F.regexp_extract("_path", re.escape(plain) + "/(.*)$", 1))
+    decoded = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    text = text.withColumn("source_file", F.regexp_extract(decoded, re.escape(plain) + "/(.*)$", 1))
     # One row per file: broadcast while the file count is within bound.
     hdr = small_side(headers.select("source_file", F.split("header", sep).alias("_names")))
     rows = text.join(hdr, "source_file").where(F.col("line") != F.array_join("_names", sep))
     values = F.split(F.col("line"), sep, -1)
-    fields = F.map_from_arrays(
-        F.col("_names"),
-        F.transform(F.slice(values, 1, F.size("_names")), lambda v: F.nullif(v, F.lit(""))))
-    rows = rows.select("source_file", fields.alias("_f"))
+    rows = rows.select("source_file", "_names", values.alias("_f"))
+
+    def bound(name: str) -> Column:
+        """The field under a name; NULL if the line is too short or the name is not there once."""
+        once = F.size(F.filter("_names", lambda n: n == name)) == 1
+        place = F.array_position("_names", F.lit(name)).cast("int") - 1
+        return F.when(once, F.nullif(F.get("_f", place), F.lit(""))).alias(name)
+
     if columns is None:
         names = headers.select(F.explode(F.split("header", sep)).alias("n")).distinct()
         columns = [r["n"] for r in names.collect()]
-    return rows.select("source_file", *[F.col("_f").getItem(c).alias(c) for c in columns])
+    return rows.select("source_file", *map(bound, columns))
 
 
 ARCHIVE_ROWS_SCHEMA = ("path string, member string, line_no bigint, header string, line string, "
@@ -195,4 +199,4 @@ def archive_lines(rows: DataFrame, columns: list[str], sep: str = ";") -> DataFr
     fields = F.map_from_arrays(
         names, F.transform(F.slice(values, 1, F.size(names)), lambda v: F.nullif(v, F.lit(""))))
     return ok.select("path", "line_no", fields.alias("_f")).select(
-        "path", "line_no", *[F.col("_f").getItem(c).alias(c) for c in columns])
+        "path", "line_no", *map(bound, columns))

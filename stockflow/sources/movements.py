@@ -40,8 +40,7 @@ TRIMMED = {
     "intermittent_raw": "indtrabintermitente",
     "size_raw": "tamestabjan",
     "wage_raw": "valorsalariofixo",
-    "net_raw": "saldomovimentacao",
-    "period_raw": "competenciamov",
+    "hours_raw": "horascontratuais",
 }
 
 

@@ -30,6 +30,28 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
 
 
+def table_version(spark: SparkSession, sf_dir: str, *names: str) -> tuple:
+    """What changes when a table's files do: path, bytes, file count and time of change."""
+    found = []
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(sf_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(path)
+        found.append((str(path), summary.getLength(), summary.getFileCount(),
+                      fs.getFileStatus(path).getModificationTime()))
+    return tuple(found)
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
+    """Mark a written table for broadcast if its files hold at most ``max_bytes``.
+
+    The size comes from the file listing, so no job runs.  A larger table is joined as the
+    planner chooses.
+    """
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return F.broadcast(table) if size <= max_bytes else table
+
+
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder for intermediate tables.
 

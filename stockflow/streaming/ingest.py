@@ -1,7 +1,7 @@
 """Structured Streaming versions of the ingest jobs.
 
 Movement lines are read as a file stream.  Each micro-batch keeps the lines
-of usable landings in the file-month window, types them, drops lines whose
+in the file-month window, also of landings that the log does not name yet, types them, drops lines whose
 ``(landing_id, line_no)`` was seen before (streaming de-duplication with
 checkpointed state), and updates running per-file sums per landing and KEY
 (streaming aggregation in update mode).  Updated sums are upserted into a
@@ -51,21 +51,13 @@ def stream_source(spark: SparkSession, sf_dir: str, name: str, max_files: int =
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(glob)
 
 
-def _usable_landings(landed_files: DataFrame, params: Params) -> DataFrame:
-    status = classify_landings(landed_files.where(
-        F.col("file_month").between(params.first_month, params.last_month)))
-    return status.where(F.col("status").isin(USED, SUPERSEDED)).select("landing_id")
-
-
 def run_aggregate_stream(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
                          out_dir: str | None = None, max_files: int = 1) -> VersionedTable:
     """Stream movement lines into per-landing, per-KEY sums; returns the store."""
     out_dir = out_dir or work_dir(spark, "feed_stream")
     store = VersionedTable(spark, f"{out_dir}/aggregates")
-    usable = small_side(_usable_landings(read_table(spark, sf_dir, "landed_files"), params))
     raw = stream_source(spark, sf_dir, "movements", max_files)
     raw = raw.where(F.col("file_month").between(params.first_month, params.last_month))
-    raw = raw.join(usable, "landing_id", "left_semi")
     lines = type_lines(raw).dropDuplicates(["landing_id", "line_no"])
     sums = lines.groupBy(*AGG_KEYS).agg(
         F.coalesce(F.sum("net"), F.lit(0)).cast("bigint").alias("net"),
