@@ -48,7 +48,7 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = 32 << 20) -> DataFrame
     The size comes from the file listing, so no job runs.  A larger table is joined as the
     planner chooses.
     """
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return F.broadcast(table) if size <= max_bytes else table
 
 
