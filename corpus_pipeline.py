@@ -22,17 +22,13 @@ from stockflow.llm.compression_quality import fit_compression, held_out, without
 from stockflow.llm.decontamination import benchmark_overlaps
 from stockflow.llm.packing import pack_documents
 from stockflow.llm.repeated_lines import without_repeated_lines
-from stockflow.storage import persist, read_table, work_dir
-
-#: Ids sent to all executors at most; a longer list is joined.
-BROADCAST_IDS = 2_000_000
+from stockflow.storage import broadcast_if_small, persist, read_table, work_dir
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id is in ``ids``."""
     ids = persist(docs.sparkSession, ids.select("doc_id").distinct(), "dropped-ids")
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id",
-                     "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_small(ids), "doc_id", "left_anti").select(docs.columns)
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

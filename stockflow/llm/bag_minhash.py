@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stockflow.llm.components import component_labels
 from stockflow.llm.words import (PLACES, fingerprints, mix, running_sums, sequence_hashes,
                                  word_spans)
-from stockflow.storage import persist, read_table
+from stockflow.storage import broadcast_if_small, persist, read_table
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
@@ -114,14 +114,11 @@ def band_table(docs: DataFrame) -> DataFrame:
         sign, f"doc_id {kind}, copy binary, bands array<bigint>")
 
 
-def verified_pairs(pairs: DataFrame, docs: DataFrame, threshold: float,
-                   broadcast_ids: int) -> DataFrame:
+def verified_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The rows (a, b) of ``pairs`` whose texts are similar enough."""
     spark = docs.sparkSession
     ids = persist(spark, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
                   "candidate-ids")
-    if ids.count() <= broadcast_ids:
-        ids = F.broadcast(ids)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +129,7 @@ def verified_pairs(pairs: DataFrame, docs: DataFrame, threshold: float,
                 names=["doc_id", "items", "counts"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    bags = persist(spark, docs.select("doc_id", "text").join(ids, "doc_id").mapInArrow(
+    bags = persist(spark, docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id").mapInArrow(
         count, f"doc_id {kind}, items binary, counts binary"), "shingle-bags")
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +148,7 @@ def verified_pairs(pairs: DataFrame, docs: DataFrame, threshold: float,
             .mapInArrow(decide, f"a {kind}, b {kind}"))
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8,
-                           broadcast_ids: int = 2_000_000) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest doc_id among all documents it is linked to.
 
     Equal texts share a class (so all empty and null texts do), and one of them stands for
@@ -177,7 +173,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8,
     tried = persist(spark, _pairs(members.join(ends, "bucket")
                                   .select("first", F.explode(F.array("one", "other")).alias("hub"))),
                     "candidate-pairs")
-    links = persist(spark, verified_pairs(tried, docs, threshold, broadcast_ids), "links")
+    links = persist(spark, verified_pairs(tried, docs, threshold), "links")
     while True:
         labels = component_labels(links)
         linked = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").count()
@@ -192,7 +188,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8,
                 .where("low < high").select("bucket", "h.*"))
         fresh = persist(spark, _pairs(named.join(hubs, "bucket").where("label <> hub_label"))
                         .join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
-        found = persist(spark, verified_pairs(fresh, docs, threshold, broadcast_ids), "links")
+        found = persist(spark, verified_pairs(fresh, docs, threshold), "links")
         if found.isEmpty():
             break
         tried, links = tried.unionByName(fresh), links.unionByName(found)

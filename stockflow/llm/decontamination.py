@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.words import sequence_hashes, word_hashes
-from stockflow.storage import persist, read_table
+from stockflow.storage import broadcast_if_small, persist, read_table
 
 #: Places that count in a seed (1) and places that may differ (0).
 MASKS = ("111111", "1110111", "11011011", "1101010011")
@@ -82,7 +82,7 @@ def seed_filter(seeds: DataFrame) -> np.ndarray:
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13,
-                       min_share: float = 0.7, broadcast_seeds: int = 1_000_000) -> DataFrame:
+                       min_share: float = 0.7) -> DataFrame:
     """One row per document and benchmark item that overlap.
 
     Columns: doc_id, item_id, first_word and n_words (the stretch in the document) and
@@ -94,12 +94,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     items = persist(spark, seed_table(benchmark, "item_id").select(
         "seed", "item_id", F.col("at").alias("item_at"), "mask").distinct(), "benchmark-seeds")
     hits = seed_table(docs, "doc_id", seed_filter(items)).drop("mask")
-    if items.count() <= broadcast_seeds:
-        items = F.broadcast(items)
     offsets = F.element_at(F.array(*[
         F.array(*[F.lit(i).cast("bigint") for i, c in enumerate(m) if c == "1"]) for m in MASKS]),
         F.col("mask") + 1)
-    words = (hits.join(items, "seed")
+    words = (hits.join(broadcast_if_small(items), "seed")
              .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
              .agg(F.array_distinct(F.flatten(F.collect_set(
                  F.transform(offsets, lambda o: F.col("at") + o)))).alias("words")))

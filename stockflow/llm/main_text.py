@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockflow.storage import persist, read_table
+from stockflow.storage import broadcast_if_small, persist, read_table
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>",
                  re.S)
@@ -248,20 +248,18 @@ def host_paths(pages: DataFrame, most: int = 8) -> DataFrame:
             .select("host", F.col("p.path").alias("paths")))
 
 
-def main_texts(pages: DataFrame, broadcast_hosts: int = 50_000) -> DataFrame:
+def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` of every row of ``pages`` (page_id, url, html).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments
     are left out; headings in the article's own header stay.  Character references are
     decoded, white space becomes one blank and blocks are joined by one.  Pages without a
     host use their own choice; null or empty html gives an empty text.  The paths are sent
-    to all executors while there are at most ``broadcast_hosts`` hosts, else joined.
+    to all executors while their table is small, else joined.
     """
     host = F.lower(F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1))
     rows = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"))
-    paths = persist(pages.sparkSession, host_paths(rows), "host-paths")
-    if paths.count() <= broadcast_hosts:
-        paths = F.broadcast(paths)
+    paths = broadcast_if_small(persist(pages.sparkSession, host_paths(rows), "host-paths"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -40,7 +40,7 @@ class TextEncoder:
     through the whole tokenizer.  At most ``remember`` chunks are kept.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 

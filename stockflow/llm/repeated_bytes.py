@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.words import fingerprints, mix, running_sums, sliding_order
-from stockflow.storage import persist, read_table
+from stockflow.storage import broadcast_if_small, persist, read_table
 
 PREFIX = 128
 
@@ -103,11 +103,6 @@ def _array(value: pa.Scalar) -> np.ndarray:
         else np.zeros(0, np.int64)
 
 
-def _attached(docs: DataFrame, side: DataFrame, how: str, broadcast_rows: int) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with the per-document columns of a written table."""
-    return docs.join(F.broadcast(side) if side.count() <= broadcast_rows else side, "doc_id", how)
-
-
 def repeated_blocks(texts: DataFrame, length: int, prefix: int) -> DataFrame:
     """Per document: ``whole``, its repeated blocks, and ``open``, the blocks to look into."""
     def ranks(raw: bytes) -> tuple[np.ndarray, ...]:
@@ -141,12 +136,8 @@ def removed_bytes(raw: bytes, whole: np.ndarray, windows: np.ndarray, length: in
     return list(zip(first[new].tolist(), past[np.concatenate((new[1:], [len(past)])) - 1].tolist()))
 
 
-def repeated_spans(docs: DataFrame, length: int = 200, prefix: int = PREFIX,
-                   broadcast_documents: int = 500_000) -> DataFrame:
-    """``doc_id``, ``text``, and the block and window numbers from which spans follow.
-
-    Kept apart from :func:`without_repeated_bytes` so that both of its outputs share it.
-    """
+def repeated_spans(docs: DataFrame, length: int = 200, prefix: int = PREFIX) -> DataFrame:
+    """``doc_id``, ``text``, and the block and window numbers from which spans follow."""
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     marks = persist(spark, repeated_blocks(texts, length, prefix), "repeated-blocks")
@@ -156,13 +147,13 @@ def repeated_spans(docs: DataFrame, length: int = 200, prefix: int = PREFIX,
         return at, rank.view(np.int64)
 
     open_blocks = persist(spark, marks.where("size(open) > 0").select("doc_id", "open"), "open-blocks")
-    windows = _rows(_attached(texts, open_blocks, "inner", broadcast_documents), ranks,
+    windows = _rows(texts.join(broadcast_if_small(open_blocks), "doc_id"), ranks,
                     "at bigint, rank bigint")
     twice = windows.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
     edges = persist(spark, windows.join(twice, "rank").groupBy("doc_id")
                     .agg(F.collect_list("at").alias("windows")), "repeated-windows")
-    joined = _attached(texts, marks.select("doc_id", "whole"), "left", broadcast_documents)
-    return _attached(joined, edges, "left", broadcast_documents)
+    return (texts.join(broadcast_if_small(marks.select("doc_id", "whole")), "doc_id", "left")
+            .join(broadcast_if_small(edges), "doc_id", "left"))
 
 
 def without_repeated_bytes(docs: DataFrame, length: int = 200, prefix: int = PREFIX) -> DataFrame:

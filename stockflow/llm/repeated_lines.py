@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from stockflow.llm.words import PLACES, mix
-from stockflow.storage import persist, read_table
+from stockflow.storage import broadcast_if_small, persist, read_table
 
 LINES = "doc_id {kind}, line_no array<int>, hashes array<bigint>, words array<int>"
 
@@ -132,8 +132,7 @@ def repeated_runs(lines: DataFrame, min_words: int) -> DataFrame:
             .where(F.struct("doc_id", "first") > F.col("earliest")).select("doc_id", "first", "past"))
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = 8,
-                           broadcast_documents: int = 500_000) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """``docs`` with later copies of repeated lines cut from ``text``, and ``removed_lines``.
 
     Order is by doc_id and place in the text; the first copy stays.  A run of lines counts
@@ -147,8 +146,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 8,
         F.collect_set(F.struct("first", "past")).alias("_runs"))
     cuts = persist(spark, runs.join(lines.select("doc_id", "line_no"), "doc_id")
                    .select("doc_id", "_runs", "line_no"), "line-cuts")
-    if cuts.count() <= broadcast_documents:
-        cuts = F.broadcast(cuts)
+    cuts = broadcast_if_small(cuts)
     names = docs.columns
     joined = docs.join(cuts.select("doc_id", "_runs", F.col("line_no").alias("_line_no")),
                        "doc_id", "left").select(*names, "_runs", "_line_no")

@@ -47,8 +47,9 @@ def ring_plan(counts: DataFrame, shards: int, virtual_nodes: int, cells: int,
     """For each used cell: its rows' first rank in its arc, and the pieces of that arc."""
     spark = counts.sparkSession
     nodes = (spark.range(shards * virtual_nodes)
-             .select(F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(cells)).alias("at"),
-                     (F.col("id") % shards).cast("int").alias("shard"))
+             .select((F.col("id") % shards).cast("int").alias("shard"),
+                     F.floor(F.col("id") / shards).alias("number"))
+             .withColumn("at", F.pmod(F.xxhash64(F.lit("node"), "shard", "number"), F.lit(cells)))
              .agg(F.sort_array(F.collect_list(F.struct("at", "shard"))).alias("nodes")))
     # The ring and the counts have at most `cells` and `shards * virtual_nodes` rows.
     arcs = (counts.crossJoin(F.broadcast(nodes))
