@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from stockflow.params import DEFAULT, Params
 from stockflow.plans import employment as E
-from stockflow.storage import read_table
+from stockflow.sources.census import CELL, census_baseline
+from stockflow.storage import persist, read_table
 
 # Census columns used as features; the end month and the 31-December flag
 # are left out because they state the label.
@@ -70,6 +71,10 @@ def separation_risk_model(spark: SparkSession, sf_dir: str, train_years=(2020, 2
 
 # --------------------------------------------------------------- forecast
 
+#: How much of a forecast may count.
+WEIGHTS = [0.0, 0.25, 0.5, 0.75, 1.0]
+
+
 def municipality_net_series(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Monthly reconciled net per municipality of the state (months known)."""
     flows = E.monthly_flows(spark, sf_dir, params).where(
@@ -122,21 +127,46 @@ def forecast_from_fit(fit: DataFrame, season: DataFrame, horizon: int,
         F.col("n").cast("bigint").alias("months_used"))
 
 
+def weighted_forecast(series: DataFrame, horizon: int, folds: int = 6) -> DataFrame:
+    """The trend-and-season forecast, shrunk towards zero as far as the past advises.
+
+    The same forecast is made from ``folds`` earlier cut-offs, ``horizon`` months apart, and
+    compared with what came.  Each municipality takes the weight with the least absolute error,
+    the smaller one of equals; one without such a history takes zero.  Forecasts are whole jobs.
+    """
+    last = series.agg(F.max("t").alias("last"))
+    cuts = last.select(F.explode(F.expr(f"transform(sequence(1, {folds}), f -> last - {horizon} * f)"))
+                       .alias("cut"))
+    past = series.join(F.broadcast(cuts), F.col("t") <= F.col("cut")).select(
+        F.struct("municipality", "cut").alias("run"), "t", "net")
+    tried = forecast_from_fit(*fit_trend_season(past, "run"), horizon, "run").select(
+        F.col("run.municipality").alias("municipality"),
+        (F.col("year") * 12 + F.col("month") - 1).alias("t"), "forecast_net")
+    came = tried.join(series.select("municipality", "t", "net"), ["municipality", "t"])
+    errors = came.select("municipality", "forecast_net", "net",
+                         F.explode(F.array(*map(F.lit, WEIGHTS))).alias("weight"))
+    errors = errors.groupBy("municipality", "weight").agg(
+        F.sum(F.abs(F.round(F.col("weight") * F.col("forecast_net")) - F.col("net"))).alias("error"))
+    best = errors.groupBy("municipality").agg(F.min_by("weight", F.struct("error", "weight")).alias("weight"))
+    ahead = forecast_from_fit(*fit_trend_season(series), horizon)
+    return ahead.join(best, "municipality", "left").withColumn(
+        "forecast_net", F.round(F.col("forecast_net") * F.coalesce("weight", F.lit(0.0)))).select(ahead.columns)
+
+
 def net_flow_forecast(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
                       horizon: int = 3) -> DataFrame:
-    """Next ``horizon`` months of net flow per municipality (trend plus season)."""
-    fit, season = fit_trend_season(municipality_net_series(spark, sf_dir, params))
-    return forecast_from_fit(fit, season, horizon)
+    """Next ``horizon`` months of net flow per municipality."""
+    series = persist(spark, municipality_net_series(spark, sf_dir, params), "net-series")
+    return weighted_forecast(series, horizon)
 
 
 def forecast_backtest(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
                       holdout: int = 3) -> DataFrame:
     """Mean absolute error of the forecast on the last ``holdout`` months,
     against the same error of a zero forecast, per horizon."""
-    series = municipality_net_series(spark, sf_dir, params)
+    series = persist(spark, municipality_net_series(spark, sf_dir, params), "net-series")
     cut = series.agg(F.max("t")).first()[0] - holdout
-    fit, season = fit_trend_season(series.where(F.col("t") <= cut))
-    fc = forecast_from_fit(fit, season, holdout)
+    fc = weighted_forecast(series.where(F.col("t") <= cut), holdout)
     actual = series.where(F.col("t") > cut).select("municipality", "year", "month", "net")
     both = fc.join(actual, ["municipality", "year", "month"], "left").withColumn(
         "net", F.coalesce("net", F.lit(0.0)))
@@ -148,12 +178,12 @@ def forecast_backtest(spark: SparkSession, sf_dir: str, params: Params = DEFAULT
 # ----------------------------------------------------------------- raking
 
 def ipf_factors(table: list[tuple], row_targets: dict, col_targets: dict,
-                iterations: int = 200, tolerance: float = 1e-12) -> dict:
+                iterations: int = 5000, tolerance: float = 1e-10) -> dict:
     """Iterative proportional fitting of a two-way table of seed sums.
 
     ``table`` holds (row, col, seed_sum) entries; returns the factor of
     each (row, col) such that scaled sums match both margins (where the
-    seeds allow).
+    seeds allow); :func:`margin_gap` tells how well they do.
     """
     a = {r: 1.0 for r, _, _ in table}
     b = {c: 1.0 for _, c, _ in table}
@@ -178,6 +208,16 @@ def ipf_factors(table: list[tuple], row_targets: dict, col_targets: dict,
     return {(r, c): a[r] * b[c] for r, c, _ in table}
 
 
+def margin_gap(table: list[tuple], factors: dict, row_targets: dict, col_targets: dict) -> float:
+    """The largest relative distance of a scaled margin from its target."""
+    sums = [dict.fromkeys(row_targets, 0.0), dict.fromkeys(col_targets, 0.0)]
+    for r, c, v in table:
+        sums[0][r] += v * factors[r, c]
+        sums[1][c] += v * factors[r, c]
+    return max((abs(got[k] - target) / max(target, 1.0) for got, targets in
+                zip(sums, (row_targets, col_targets)) for k, target in targets.items()), default=0.0)
+
+
 def panel_benchmark_raking(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
                            year: int = 2024) -> DataFrame:
     """December panel stocks per cell raked to the census municipality and sex totals.
@@ -188,26 +228,34 @@ def panel_benchmark_raking(spark: SparkSession, sf_dir: str, params: Params = DE
     reduced to that table (bounded by municipality and sex codes), the
     factors are fitted on it, and applied back to every cell with one
     broadcast join.  Seeds are the panel stocks floored at zero.
-    """
-    from stockflow.sources.census import census_baseline as baseline_of
 
+    Where the panel has no stock to scale for a municipality and sex, their cells take the
+    census counts (``from_census``) and the fit covers the rest, so both margins can always be
+    met.  ``converged`` is false if the fit still misses one by more than a millionth.
+    """
     panel = E.stock_panel(spark, sf_dir, params, keep_order_column=True).where(
         (F.col("year") == year) & (F.col("month") == 12))
-    cells = (panel.groupBy("municipality", "education", "race", "sex")
-             .agg(F.max_by("stock", "_baseline").alias("stock"))
-             .withColumn("seed", F.greatest(F.col("stock"), F.lit(0)).cast("double")))
-    census = baseline_of(read_table(spark, sf_dir, "job_links"), year, params.census_state)
-    row_t = {r[0]: float(r[1]) for r in census.groupBy("municipality").agg(F.sum("stock"))
-             .collect()}
-    col_t = {r[0]: float(r[1]) for r in census.groupBy("sex").agg(F.sum("stock")).collect()}
-    table = [(r[0], r[1], float(r[2])) for r in
-             cells.groupBy("municipality", "sex").agg(F.sum("seed")).collect()]
-    factors = ipf_factors(table, row_t, col_t)
-    fdf = F.broadcast(spark.createDataFrame(
-        [(m, s_, f) for (m, s_), f in factors.items()],
-        "_m int, _s int, factor double"))
-    out = cells.join(fdf, cells["municipality"].eqNullSafe(fdf["_m"])
-                     & cells["sex"].eqNullSafe(fdf["_s"]), "left")
-    return out.select(F.lit(year).alias("year"), "municipality", "education", "race", "sex",
-                      F.col("stock").cast("bigint"),
-                      (F.col("seed") * F.coalesce("factor", F.lit(1.0))).alias("raked_stock"))
+    stocks = panel.groupBy(*CELL).agg(F.max_by("stock", "_baseline").alias("stock"))
+    census = census_baseline(read_table(spark, sf_dir, "job_links"), year, params.census_state)
+    cells = (stocks.withColumn("jobs", F.lit(0))
+             .unionByName(census.select(*CELL, F.lit(None).alias("stock"), F.col("stock").alias("jobs")))
+             .groupBy(*CELL).agg(F.max("stock").alias("stock"), F.sum("jobs").alias("jobs"))
+             .withColumn("seed", F.greatest("stock", F.lit(0)).cast("double")))
+    cells = persist(spark, cells, "raking-cells")
+    table, towns, sexes = [], {}, {}
+    for town, sex, seed, jobs in (cells.groupBy("municipality", "sex")
+                                  .agg(F.sum("seed"), F.sum("jobs")).collect()):
+        if seed:
+            table.append((town, sex, seed))
+            towns[town] = towns.get(town, 0.0) + jobs
+            sexes[sex] = sexes.get(sex, 0.0) + jobs
+    factors = ipf_factors(table, towns, sexes)
+    converged = margin_gap(table, factors, towns, sexes) < 1e-6
+    fitted = F.broadcast(spark.createDataFrame([(m, s, f) for (m, s), f in factors.items()],
+                                               "_m int, _s int, factor double"))
+    out = cells.join(fitted, F.col("municipality").eqNullSafe(F.col("_m"))
+                     & F.col("sex").eqNullSafe(F.col("_s")), "left")
+    return out.where("stock IS NOT NULL OR factor IS NULL").select(
+        F.lit(year).alias("year"), *CELL, F.col("stock").cast("bigint"),
+        F.coalesce(F.col("seed") * F.col("factor"), F.col("jobs").cast("double")).alias("raked_stock"),
+        F.col("factor").isNull().alias("from_census"), F.lit(converged).alias("converged"))

@@ -57,6 +57,30 @@ def test_raking_hits_census_sex_totals(spark, small_dir):
             assert abs(got[sex] - total) < 1e-6 * max(1, total)
 
 
+def test_raking_meets_every_municipality_total(spark, small_dir):
+    raked = M.panel_benchmark_raking(spark, small_dir)
+    got = {r["municipality"]: r["s"] for r in
+           raked.groupBy("municipality").agg(F.sum("raked_stock").alias("s")).collect()}
+    want = duck(small_dir).sql("""SELECT TRY_CAST(left(trim(id_municipio), 6) AS INT), count(*) FROM job_links
+                                  WHERE ano = 2024 AND sigla_uf = 'RJ' AND vinculo_ativo_3112 = '1'
+                                  GROUP BY 1""").fetchall()
+    assert want
+    for town, total in want:
+        assert abs(got[town] - total) < 1e-5 * total
+    assert raked.where("NOT converged").isEmpty()
+
+
+def test_forecast_of_noise_is_zero_and_of_a_steady_flow_is_not(spark):
+    # Made-up series: one municipality alternates around zero, one gains ten jobs a month.
+    rows = [(k, t // 12, t % 12 + 1, net, t) for t in range(24_288, 24_318)
+            for k, net in ((1, float(3 * (-1) ** (t // 3))), (2, 10.0))]
+    series = spark.createDataFrame(rows, "municipality int, year int, month int, net double, t int")
+    got = {(r["municipality"], r["horizon"]): r["forecast_net"]
+           for r in M.weighted_forecast(series, 3).collect()}
+    assert len(got) == 6
+    assert all(abs(got[2, h] - 10) < 1e-6 for h in (1, 2, 3))
+
+
 def test_separation_model_counts(spark, small_dir):
     r = M.separation_risk_model(spark, small_dir).collect()[0]
     con = duck(small_dir)
