@@ -22,7 +22,8 @@ from stockflow.storage import read_table, small_side
 
 
 def lines(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
-          where: Column | None = None, columns: list[str] | None = None) -> DataFrame:
+          where: Column | None = None, columns: list[str] | None = None,
+          dedupe: bool = True) -> DataFrame:
     """Typed, de-duplicated lines of the used landings in the window.
 
     Passing the ``columns`` a report needs lets the scan read only those
@@ -30,7 +31,8 @@ def lines(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
     """
     return typed_lines(read_table(spark, sf_dir, "movements"),
                        read_table(spark, sf_dir, "landed_files"),
-                       params.first_month, params.last_month, where=where, columns=columns)
+                       params.first_month, params.last_month, where=where, dedupe=dedupe,
+                       columns=columns)
 
 
 def _feed(*feeds: str) -> Column:
@@ -187,7 +189,8 @@ def _section_descriptions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def section_monthly_flows(spark: SparkSession, sf_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Monthly signed flows of the state per industry section, with its description."""
     ls = lines(spark, sf_dir, params,
-               where=(F.col("state") == params.state) & F.col("period").isNotNull())
+               where=(F.col("state") == params.state) & F.col("period").isNotNull(),
+               columns=["feed", "period", "section_raw", "net"])
     year, month = split_period("period")
     flows = _with_net(ls.groupBy(year.alias("year"), month.alias("month"),
                                  _section().alias("section")).agg(*_signed_flows()))
@@ -199,7 +202,7 @@ def section_wage_mass(spark: SparkSession, sf_dir: str, params: Params = DEFAULT
     """Total and mean fixed wage of on-time hires per month and section."""
     ls = lines(spark, sf_dir, params,
                where=_feed("mov") & (F.col("state") == params.state) & (F.col("net") == 1)
-               & F.col("period").isNotNull())
+               & F.col("period").isNotNull(), columns=["period", "section_raw", "wage"])
     return ls.groupBy("period", _section().alias("section")).agg(
         F.count(F.lit(1)).cast("bigint").alias("hires"),
         F.coalesce(F.sum("wage"), F.lit(0)).cast("decimal(28,2)").alias("wage_total"),
@@ -211,7 +214,8 @@ def top_occupations_by_hires(spark: SparkSession, sf_dir: str, params: Params =
     """The k occupations with most on-time hires per municipality and year."""
     ls = lines(spark, sf_dir, params,
                where=_feed("mov") & (F.col("state") == params.state) & (F.col("net") == 1)
-               & F.col("occupation_raw").rlike(r"^[0-9]{6}$") & F.col("municipality").isNotNull())
+               & F.col("occupation_raw").rlike(r"^[0-9]{6}$") & F.col("municipality").isNotNull(),
+               columns=["period", "municipality", "occupation_raw"])
     year, _ = split_period("period")
     counts = ls.groupBy(year.alias("year"), "municipality",
                         F.col("occupation_raw").alias("occupation")).agg(
@@ -233,7 +237,7 @@ def approx_wage_quantiles_by_section(spark: SparkSession, sf_dir: str, params: P
     """
     ls = lines(spark, sf_dir, params,
                where=_feed("mov") & (F.col("net") == 1) & F.col("wage").isNotNull()
-               & (F.col("wage") > 0))
+               & (F.col("wage") > 0), columns=["section_raw", "wage"])
     q = F.percentile_approx(F.col("wage").cast("double"), [0.1, 0.5, 0.9], accuracy)
     out = ls.groupBy(_section().alias("section")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("_q"))
@@ -243,9 +247,13 @@ def approx_wage_quantiles_by_section(spark: SparkSession, sf_dir: str, params: P
 
 def approx_distinct_occupations(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
                                 rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct six-digit occupations per municipality (HyperLogLog++)."""
+    """Approximate distinct six-digit occupations per municipality (HyperLogLog++).
+
+    Repeated lines cannot change a distinct count, so they are not removed first.
+    """
     ls = lines(spark, sf_dir, params,
                where=F.col("municipality").isNotNull()
-               & F.col("occupation_raw").rlike(r"^[0-9]{6}$"))
+               & F.col("occupation_raw").rlike(r"^[0-9]{6}$"),
+               columns=["municipality", "occupation_raw"], dedupe=False)
     return ls.groupBy("municipality").agg(
         F.approx_count_distinct("occupation_raw", rsd).cast("double").alias("occupations"))

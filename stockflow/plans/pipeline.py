@@ -30,7 +30,7 @@ def export_run(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
                out_dir: str | None = None, mode: str = "merge") -> tuple[str, DataFrame]:
     """Write status, panel and workbooks; returns the folder and the per-year summary."""
     out_dir = out_dir or work_dir(spark, "panel_run")
-    E.ingest_status(spark, sf_dir).write.mode("overwrite").parquet(f"{out_dir}/status")
+    E.ingest_status(spark, sf_dir).write.parquet(f"{out_dir}/status")
     panel = E.stock_panel(spark, sf_dir, params, mode)
     summary = export_panel(spark, panel, out_dir, params.first_report_year, params.as_of,
                            PANEL_COLUMNS, export_order())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockflow.params import DEFAULT, Params
 from stockflow.sources import landings as L
 from stockflow.sources.movements import typed_lines
-from stockflow.storage import persist, read_table, small_side, table_version, work_dir
+from stockflow.storage import persist, read_table, small_side, table_version
 
 
 # ------------------------------------------------------------- landing log
@@ -102,36 +102,29 @@ def validated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
                      reject_reason().alias("reject_reason"))
 
 
-def write_validation(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> dict[str, str]:
-    """Write valid lines to ``<out>/typed`` and rejected ones to ``<out>/quarantine``.
+def write_validation(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All checked lines, written once and read back.
 
-    The validation is computed once (persisted) and split into the two
-    tables; returns their paths.
+    The folder holds the typed table under ``status=typed`` and the quarantine table under
+    ``status=quarantine``.  Without ``out_dir`` it is a work folder that later calls reuse.
     """
-    out_dir = out_dir or work_dir(spark, "validation")
-    checked = persist(spark, validated_lines(spark, sf_dir), "validated_lines",
-                      key=table_version(spark, sf_dir, "movements", "landed_files"))
-    checked.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode(
-        "overwrite").parquet(f"{out_dir}/typed")
-    checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-        f"{out_dir}/quarantine")
-    return {"typed": f"{out_dir}/typed", "quarantine": f"{out_dir}/quarantine"}
+    status = F.when(F.col("reject_reason").isNull(), "typed").otherwise("quarantine")
+    checked = validated_lines(spark, sf_dir).withColumn("status", status)
+    if out_dir:
+        checked.write.partitionBy("status").parquet(out_dir)
+        return spark.read.parquet(out_dir)
+    return persist(spark, checked, "validated_lines", partition_by=["status"],
+                   key=table_version(spark, sf_dir, "movements", "landed_files"))
 
 
 def movement_validation(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid and rejected lines, read back from the two written tables."""
-    paths = write_validation(spark, sf_dir, out_dir)
-    typed = spark.read.parquet(paths["typed"]).withColumn(
-        "reject_reason", F.lit(None).cast("string"))
-    rejected = spark.read.parquet(paths["quarantine"])
-    return typed.unionByName(rejected).select(*VALID_COLUMNS)
+    return write_validation(spark, sf_dir, out_dir).select(*VALID_COLUMNS)
 
 
 def movement_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rejected lines per file and reason, with the first rejected line number."""
-    checked = persist(spark, validated_lines(spark, sf_dir), "validated_lines",
-                      key=table_version(spark, sf_dir, "movements", "landed_files"))
-    return (checked.where(F.col("reject_reason").isNotNull())
+    return (write_validation(spark, sf_dir).where(F.col("status") == "quarantine")
             .groupBy("source_file", "reject_reason")
             .agg(F.count(F.lit(1)).cast("bigint").alias("lines"),
                  F.min("line_no").cast("bigint").alias("first_line")))

@@ -172,7 +172,7 @@ def export_panel(spark: SparkSession, panel: DataFrame, out_dir: str, first_year
     """
     kept = panel.where(F.col("year").isNull() | (F.col("year") >= first_year)).select(*columns)
     kept = persist(spark, kept, "export_rows")
-    kept.write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/parquet")
+    kept.write.partitionBy("year").parquet(f"{out_dir}/parquet")
     files = export_workbooks(kept, f"{out_dir}/xlsx", first_year, as_of, order, columns)
     files = persist(spark, files, "export_files")
     return files.groupBy("year").agg(F.sum("rows").cast("bigint").alias("rows"),

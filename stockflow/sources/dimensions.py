@@ -28,11 +28,3 @@ def activity_sections_clean(activity_sections: DataFrame) -> DataFrame:
     """
     return (activity_sections.select("secao", "descricao_secao").distinct()
             .select("secao", repair_text("descricao_secao").alias("descricao_secao")))
-
-
-def load_dimensions(code_dictionary: DataFrame, activity_sections: DataFrame) -> dict[str, DataFrame]:
-    """Both code tables, keyed by name."""
-    return {
-        "dictionary": dictionary_codes(code_dictionary),
-        "sections": activity_sections_clean(activity_sections),
-    }

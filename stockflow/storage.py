@@ -90,7 +90,7 @@ def persist(spark: SparkSession, df: DataFrame, name: str, key: tuple | None = N
         path = _PERSISTED.get(full_key) if full_key else None
     if path is None or not _exists(spark, path):
         path = work_dir(spark, name)
-        writer = df.write.mode("overwrite")
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

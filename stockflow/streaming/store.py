@@ -1,13 +1,15 @@
 """A versioned Parquet table for micro-batch upserts.
 
-Each micro-batch writes a complete new version ``v=<batch id>`` of the
-table; readers take the latest committed version (one with Spark's
-``_SUCCESS`` marker).  Re-running a batch after a failure rewrites the same
-version, so ``foreachBatch`` stays idempotent.
+Each micro-batch writes a complete new version of the table into a folder of its own,
+``v=<batch id>-<attempt>``; readers take the latest committed version (one with Spark's
+``_SUCCESS`` marker).  A batch that runs again after a failure adds another attempt, and
+the newest finished one counts, so ``foreachBatch`` stays idempotent and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,32 +24,44 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
-    def versions(self) -> list[int]:
+    def _committed(self) -> dict[int, str]:
+        """The folder of each finished version."""
         fs, root, jvm = self._fs()
         if not fs.exists(root):
-            return []
-        out = []
+            return {}
+        found = []
         for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                    st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+            marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if name.startswith("v=") and fs.exists(marker):
+                found.append((int(name[2:].split("-")[0]),
+                              fs.getFileStatus(marker).getModificationTime(), name))
+        return {version: name for version, _, name in sorted(found)}
+
+    def versions(self) -> list[int]:
+        return sorted(self._committed())
 
     def latest(self, before: int | None = None) -> DataFrame | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v={vs[-1]:012d}")
+        done = self._committed()
+        vs = [v for v in done if before is None or v < before]
+        return self.spark.read.parquet(f"{self.root}/{done[max(vs)]}") if vs else None
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version:012d}")
+        df.write.parquet(f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:12]}")
 
     def upsert(self, batch: DataFrame, keys: list[str], version: int) -> None:
         """New version = previous rows whose key is not in ``batch``, plus ``batch``.
 
-        Keys compare NULL equal to NULL.
+        Keys compare NULL equal to NULL.  The batch is kept while it is used, since it is
+        read twice.
         """
+        batch = batch.persist()
+        try:
+            self._upsert(batch, keys, version)
+        finally:
+            batch.unpersist()
+
+    def _upsert(self, batch: DataFrame, keys: list[str], version: int) -> None:
         prev = self.latest(before=version)
         if prev is None:
             self.write(batch, version)
