@@ -26,6 +26,7 @@ from stockflow.storage import broadcast_if_small, persist, read_table
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
+MAX_BITS = 25
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -90,28 +91,36 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def band_table(docs: DataFrame) -> DataFrame:
-    """doc_id, ``copy`` (a hash of the whole text) and ``bands`` of every document."""
+    """doc_id, ``copy`` (a hash of the whole text), ``bands`` and ``bits`` of every document.
+
+    ``bits`` holds one bit of each signature place, as two numbers.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts = np.arange(BANDS, dtype=np.uint64) * _STEP
         for batch in batches:
-            copies, bands = [], []
+            copies, bands, bits = [], [], []
             for text in batch.column(1):
                 text = text.as_py() or ""
                 copies.append(xxhash.xxh3_128_digest(text.encode()))
                 items, counts = shingles(text)
                 if len(items):
-                    places = signature(items, counts, BANDS * ROWS).reshape(BANDS, ROWS)
+                    places = signature(items, counts, BANDS * ROWS)
+                    low = np.packbits((places & np.uint64(1)).astype(np.uint8))
+                    bits.append(np.pad(low, (0, 16 - len(low))).view("<i8"))
+                    places = places.reshape(BANDS, ROWS)
                     bands.append(mix((places * PLACES[:ROWS]).sum(1, dtype=np.uint64) + salts)
                                  .view(np.int64))
                 else:
                     bands.append([])
+                    bits.append([0, 0])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(copies, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "copy", "bands"])
+                [batch.column(0), pa.array(copies, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array(bits, pa.list_(pa.int64()))],
+                names=["doc_id", "copy", "bands", "bits"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {kind}, copy binary, bands array<bigint>")
+        sign, f"doc_id {kind}, copy binary, bands array<bigint>, bits array<bigint>")
 
 
 def verified_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
@@ -154,14 +163,16 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     Equal texts share a class (so all empty and null texts do), and one of them stands for
     all.  In each band bucket every document is compared with hubs instead of with all
     others: first the ends of a fixed random order, then, while a bucket still spans
-    several classes, the document with the most links.  That ends when a round links
-    nothing new.  Rows with a null doc_id are left out; doc_id must be unique.
+    several classes, the document with the most links.  Where classes still share buckets
+    when that links nothing new, pairs of buckets take their place (see
+    :func:`closer_pairs`), with new hubs each round, until they link nothing new either.  Rows with a null doc_id are left out; doc_id must be unique.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id IS NOT NULL")
     signed = persist(spark, band_table(docs), "band-signatures")
     firsts = signed.groupBy("copy").agg(F.min("doc_id").alias("first"),
-                                        F.min_by("bands", "doc_id").alias("bands"))
+                                        F.min_by("bands", "doc_id").alias("bands"),
+                                        F.min_by("bits", "doc_id").alias("bits"))
     firsts = persist(spark, firsts, "distinct-texts")
     rows = firsts.select("first", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
@@ -174,29 +185,70 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
                                   .select("first", F.explode(F.array("one", "other")).alias("hub"))),
                     "candidate-pairs")
     links = persist(spark, verified_pairs(tried, docs, threshold), "links")
+    labels = component_labels(links)
+    crowded, rounds = None, 0
     while True:
-        labels = component_labels(links)
-        linked = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").count()
-        named = persist(spark, members.join(labels.withColumnRenamed("node", "first"), "first", "left")
-                        .join(linked, "first", "left")
-                        .select("first", "bucket", F.coalesce("label", "first").alias("label"),
-                                F.coalesce("count", F.lit(0)).alias("degree")), "labelled-buckets")
-        hubs = (named.groupBy("bucket")
-                .agg(F.max_by(F.struct(F.col("first").alias("hub"), F.col("label").alias("hub_label")),
-                              F.struct("degree", "first")).alias("h"),
-                     F.min("label").alias("low"), F.max("label").alias("high"))
-                .where("low < high").select("bucket", "h.*"))
-        fresh = persist(spark, _pairs(named.join(hubs, "bucket").where("label <> hub_label"))
-                        .join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
+        if crowded is None:
+            linked = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").count()
+            named = persist(spark, _labelled(members, labels).join(linked, "first", "left")
+                            .select("first", "bucket", "label", F.coalesce("count", F.lit(0)).alias("degree")),
+                            "labelled-buckets")
+            hubs = (named.groupBy("bucket")
+                    .agg(F.max_by(F.struct(F.col("first").alias("hub"), F.col("label").alias("hub_label")),
+                                  F.struct("degree", "first")).alias("h"),
+                         F.min("label").alias("low"), F.max("label").alias("high"))
+                    .where("low < high"))
+            near = _pairs(named.join(hubs.select("bucket", "h.*"), "bucket").where("label <> hub_label"))
+        else:
+            near = closer_pairs(_labelled(crowded, labels), rounds)
+            rounds += 1
+        fresh = persist(spark, near.join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
         found = persist(spark, verified_pairs(fresh, docs, threshold), "links")
-        if found.isEmpty():
+        tried = tried.unionByName(fresh)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            labels = component_labels(links)
+        elif crowded is None:
+            crowded = persist(spark, named.join(hubs.select("bucket"), "bucket").groupBy("first")
+                              .agg(F.collect_set("bucket").alias("buckets"))
+                              .join(firsts.select("first", "bits"), "first"), "crowded-buckets")
+        else:
             break
-        tried, links = tried.unionByName(fresh), links.unionByName(found)
     classes = firsts.join(labels.withColumnRenamed("node", "first"), "first", "left").select(
         "copy", F.coalesce("label", "first").alias("class_id"))
     return signed.select("doc_id", "copy").join(classes, "copy").select("doc_id", "class_id")
 
 
+def closer_pairs(crowded: DataFrame, salt: int) -> DataFrame:
+    """Pairs (a, b) of different classes that share two buckets and look alike.
+
+    ``crowded`` has ``first``, ``label``, ``bits`` and the at most ``BANDS`` ``buckets`` of a
+    document.  Texts with a similarity of 0.8 share 8 buckets on average and so about 30
+    pairs of buckets; texts that only have a passage in common rarely share two.  Each pair
+    of buckets has two random hubs, chosen by ``salt``.  Similar texts differ in 12 of the
+    120 bits on average, and in more than ``MAX_BITS`` once in ten thousand times.
+    """
+    rows = (crowded.select("first", "label", "bits", "buckets", F.explode("buckets").alias("one"))
+            .select("first", "label", "bits", "one",
+                    F.explode(F.filter("buckets", lambda other: other > F.col("one"))).alias("other"))
+            .select("first", "label", "bits", F.xxhash64("one", "other").alias("bucket")))
+    order = F.xxhash64("first", "bucket", F.lit(salt))
+    hub = F.struct(F.col("first").alias("hub"), F.col("label").alias("hub_label"),
+                   F.col("bits").alias("hub_bits"))
+    hubs = (rows.groupBy("bucket").agg(F.min_by(hub, order).alias("low"), F.max_by(hub, order).alias("high"),
+                                       F.min("label").alias("first_label"), F.max("label").alias("last_label"))
+            .where("first_label < last_label")
+            .select("bucket", F.explode(F.array("low", "high")).alias("h")).select("bucket", "h.*"))
+    unlike = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("hub_bits")[i])) for i in range(2))
+    return _pairs(rows.join(hubs, "bucket").where("label <> hub_label").where(unlike <= MAX_BITS))
+
+
+def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """``rows`` with the class of each ``first``; an unlinked text is its own class."""
+    return (rows.join(labels.withColumnRenamed("node", "first"), "first", "left")
+            .withColumn("label", F.coalesce("label", "first")))
+
+
 def _pairs(rows: DataFrame) -> DataFrame:
     """Distinct pairs a < b of the columns ``first`` and ``hub``."""
     return (rows.where("first <> hub")

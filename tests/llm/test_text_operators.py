@@ -94,6 +94,29 @@ def test_near_duplicates(docs, nothing):
     assert bag_minhash.near_duplicate_classes(nothing).count() == 0
 
 
+def test_classes_of_drifting_copies_equal_brute_force(spark):
+    """One large family of edited copies, many of them only just similar or not similar enough."""
+    rng = random.Random(3)
+    family = [prose(70, 200).split()]
+    for _ in range(399):
+        copy = list(rng.choice(family))
+        for place in rng.sample(range(200), rng.randint(1, 7)):
+            copy[place] = f"w{rng.random()}"
+        family.append(copy)
+    bags = [bag_minhash.shingles(" ".join(words)) for words in family]
+    lowest = list(range(len(family)))
+    for i, bag in enumerate(bags):
+        for j in range(i):
+            if lowest[i] != lowest[j] and bag_minhash.overlap(bag, bags[j]) >= 0.8:
+                low, high = sorted((lowest[i], lowest[j]))
+                lowest = [low if label == high else label for label in lowest]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(family)],
+                                 "doc_id long, text string")
+    found = dict(map(tuple, bag_minhash.near_duplicate_classes(docs).collect()))
+    assert 1 < len(set(lowest)) < len(family)
+    assert [found[i] for i in range(len(family))] == lowest
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     items = rng.integers(1, 1 << 62, 300).astype(np.uint64)
