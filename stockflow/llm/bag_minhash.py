@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import component_labels
@@ -26,7 +26,8 @@ from stockflow.storage import broadcast_if_small, persist, read_table
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
-MAX_BITS = 25
+#: Texts, and shingles in them, of one part of a bucket; and the columns of a table of common shingles.
+PART_TEXTS, PART_SHINGLES, COLUMNS = 256, 4_000_000, 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -91,36 +92,30 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def band_table(docs: DataFrame) -> DataFrame:
-    """doc_id, ``copy`` (a hash of the whole text), ``bands`` and ``bits`` of every document.
-
-    ``bits`` holds one bit of each signature place, as two numbers.
-    """
+    """doc_id, ``copy`` (a hash of the whole text), ``bands`` and ``size`` (in shingles) of every document."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts = np.arange(BANDS, dtype=np.uint64) * _STEP
         for batch in batches:
-            copies, bands, bits = [], [], []
+            copies, bands, sizes = [], [], []
             for text in batch.column(1):
                 text = text.as_py() or ""
                 copies.append(xxhash.xxh3_128_digest(text.encode()))
                 items, counts = shingles(text)
+                sizes.append(int(counts.sum()))
                 if len(items):
-                    places = signature(items, counts, BANDS * ROWS)
-                    low = np.packbits((places & np.uint64(1)).astype(np.uint8))
-                    bits.append(np.pad(low, (0, 16 - len(low))).view("<i8"))
-                    places = places.reshape(BANDS, ROWS)
+                    places = signature(items, counts, BANDS * ROWS).reshape(BANDS, ROWS)
                     bands.append(mix((places * PLACES[:ROWS]).sum(1, dtype=np.uint64) + salts)
                                  .view(np.int64))
                 else:
                     bands.append([])
-                    bits.append([0, 0])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(copies, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
-                 pa.array(bits, pa.list_(pa.int64()))],
-                names=["doc_id", "copy", "bands", "bits"])
+                 pa.array(sizes, pa.int64())],
+                names=["doc_id", "copy", "bands", "size"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {kind}, copy binary, bands array<bigint>, bits array<bigint>")
+        sign, f"doc_id {kind}, copy binary, bands array<bigint>, size bigint")
 
 
 def verified_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
@@ -161,20 +156,21 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     """``doc_id`` and ``class_id``, the smallest doc_id among all documents it is linked to.
 
     Equal texts share a class (so all empty and null texts do), and one of them stands for
-    all.  In each band bucket every document is compared with hubs instead of with all
-    others: first the ends of a fixed random order, then, while a bucket still spans
-    several classes, the document with the most links.  Where classes still share buckets
-    when that links nothing new, pairs of buckets take their place (see
-    :func:`closer_pairs`), with new hubs each round, until they link nothing new either.  Rows with a null doc_id are left out; doc_id must be unique.
+    all.  In each band bucket every document is first compared with hubs instead of with all
+    others: the ends of a fixed random order, then the document with the most links, again and
+    again while over a tenth of the comparisons link.  That joins most of a family at little cost.  Where a
+    bucket still spans several classes, all texts of different classes are compared (see
+    :func:`remaining_links`), so no two similar texts that share a bucket stay apart.  Rows
+    with a null doc_id are left out; doc_id must be unique.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id IS NOT NULL")
     signed = persist(spark, band_table(docs), "band-signatures")
     firsts = signed.groupBy("copy").agg(F.min("doc_id").alias("first"),
                                         F.min_by("bands", "doc_id").alias("bands"),
-                                        F.min_by("bits", "doc_id").alias("bits"))
+                                        F.min_by("size", "doc_id").alias("size"))
     firsts = persist(spark, firsts, "distinct-texts")
-    rows = firsts.select("first", F.explode("bands").alias("bucket"))
+    rows = firsts.select("first", "size", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = persist(spark, rows.join(shared, "bucket"), "band-buckets")
 
@@ -186,61 +182,128 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
                     "candidate-pairs")
     links = persist(spark, verified_pairs(tried, docs, threshold), "links")
     labels = component_labels(links)
-    crowded, rounds = None, 0
     while True:
-        if crowded is None:
-            linked = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").count()
-            named = persist(spark, _labelled(members, labels).join(linked, "first", "left")
-                            .select("first", "bucket", "label", F.coalesce("count", F.lit(0)).alias("degree")),
-                            "labelled-buckets")
-            hubs = (named.groupBy("bucket")
-                    .agg(F.max_by(F.struct(F.col("first").alias("hub"), F.col("label").alias("hub_label")),
-                                  F.struct("degree", "first")).alias("h"),
-                         F.min("label").alias("low"), F.max("label").alias("high"))
-                    .where("low < high"))
-            near = _pairs(named.join(hubs.select("bucket", "h.*"), "bucket").where("label <> hub_label"))
-        else:
-            near = closer_pairs(_labelled(crowded, labels), rounds)
-            rounds += 1
+        linked = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").count()
+        named = persist(spark, _labelled(members, labels).join(linked, "first", "left")
+                        .select("first", "bucket", "label", F.coalesce("count", F.lit(0)).alias("degree")),
+                        "labelled-buckets")
+        hubs = (named.groupBy("bucket")
+                .agg(F.max_by(F.struct(F.col("first").alias("hub"), F.col("label").alias("hub_label")),
+                              F.struct("degree", "first")).alias("h"),
+                     F.min("label").alias("low"), F.max("label").alias("high"))
+                .where("low < high"))
+        near = _pairs(named.join(hubs.select("bucket", "h.*"), "bucket").where("label <> hub_label"))
         fresh = persist(spark, near.join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
         found = persist(spark, verified_pairs(fresh, docs, threshold), "links")
-        tried = tried.unionByName(fresh)
-        if not found.isEmpty():
+        linking = found.count()
+        if linking:
+            tried = tried.unionByName(fresh)
             links = links.unionByName(found)
             labels = component_labels(links)
-        elif crowded is None:
-            crowded = persist(spark, named.join(hubs.select("bucket"), "bucket").groupBy("first")
-                              .agg(F.collect_set("bucket").alias("buckets"))
-                              .join(firsts.select("first", "bits"), "first"), "crowded-buckets")
-        else:
+        if 10 * linking <= fresh.count():
             break
+    found = persist(spark, remaining_links(_labelled(members, labels), docs, threshold), "links")
+    if not found.isEmpty():
+        labels = component_labels(links.unionByName(found))
     classes = firsts.join(labels.withColumnRenamed("node", "first"), "first", "left").select(
         "copy", F.coalesce("label", "first").alias("class_id"))
     return signed.select("doc_id", "copy").join(classes, "copy").select("doc_id", "class_id")
 
 
-def closer_pairs(crowded: DataFrame, salt: int) -> DataFrame:
-    """Pairs (a, b) of different classes that share two buckets and look alike.
-
-    ``crowded`` has ``first``, ``label``, ``bits`` and the at most ``BANDS`` ``buckets`` of a
-    document.  Texts with a similarity of 0.8 share 8 buckets on average and so about 30
-    pairs of buckets; texts that only have a passage in common rarely share two.  Each pair
-    of buckets has two random hubs, chosen by ``salt``.  Similar texts differ in 12 of the
-    120 bits on average, and in more than ``MAX_BITS`` once in ten thousand times.
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each array of ``left`` has in common with each of ``right``; none repeats in an array."""
+    flat = [np.concatenate(side) for side in (left, right)]
+    shared = np.intersect1d(*flat)
+    cells = []
+    for side, hashes in zip((left, right), flat):
+        row = np.repeat(np.arange(len(side)), [len(x) for x in side])
+        column = np.searchsorted(shared, hashes)
+        known = np.flatnonzero(column < len(shared))
+        known = known[shared[column[known]] == hashes[known]]
+        known = known[np.argsort(column[known], kind="stable")]
+        cells.append((row[known], column[known]))
+    common = np.zeros((len(left), len(right)))
+    for start in range(0, len(shared), COLUMNS):
+        width, tables = min(COLUMNS, len(shared) - start), []
+        for (row, column), count in zip(cells, common.shape):
+            a, b = np.searchsorted(column, (start, start + width))
+            tables.append(np.zeros((count, width), np.float32))
+            tables[-1][row[a:b], column[a:b] - start] = 1
+        common += tables[0] @ tables[1].T
+    return common
+
+
+def remaining_links(named: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of classes with similar texts, from all pairs of texts that share a bucket.
+
+    ``named`` has ``first``, its ``size`` and ``label``, and ``bucket``.  Buckets of up to
+    three texts are left out, as comparing them with two hubs covers all pairs.  A large
+    bucket is dealt into parts of bounded size, and each pair of parts is one group of
+    work; only parts of the bucket's largest class are not compared with each other.
     """
-    rows = (crowded.select("first", "label", "bits", "buckets", F.explode("buckets").alias("one"))
-            .select("first", "label", "bits", "one",
-                    F.explode(F.filter("buckets", lambda other: other > F.col("one"))).alias("other"))
-            .select("first", "label", "bits", F.xxhash64("one", "other").alias("bucket")))
-    order = F.xxhash64("first", "bucket", F.lit(salt))
-    hub = F.struct(F.col("first").alias("hub"), F.col("label").alias("hub_label"),
-                   F.col("bits").alias("hub_bits"))
-    hubs = (rows.groupBy("bucket").agg(F.min_by(hub, order).alias("low"), F.max_by(hub, order).alias("high"),
-                                       F.min("label").alias("first_label"), F.max("label").alias("last_label"))
-            .where("first_label < last_label")
-            .select("bucket", F.explode(F.array("low", "high")).alias("h")).select("bucket", "h.*"))
-    unlike = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("hub_bits")[i])) for i in range(2))
-    return _pairs(rows.join(hubs, "bucket").where("label <> hub_label").where(unlike <= MAX_BITS))
+    spark = docs.sparkSession
+    named = persist(spark, named, "labelled-buckets")
+    rank = F.struct("n", "label")
+    sizes = named.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    totals = sizes.groupBy("bucket").agg(
+        F.count("*").alias("classes"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+        F.max_by("label", rank).alias("main"), F.max("n").alias("main_n"),
+        F.max_by("size", rank).alias("main_size")).where("classes > 1 AND n > 3")
+
+    def parts(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / PART_TEXTS, size / PART_SHINGLES))
+
+    one = parts(F.col("n"), F.col("size")) == 1
+    crowded = persist(spark, totals.select(
+        "bucket", F.when(~one, F.col("main")).alias("main"),
+        F.when(one, 1).otherwise(parts(F.col("n") - F.col("main_n"), F.col("size") - F.col("main_size")))
+        .alias("others"),
+        F.when(one, 0).otherwise(parts(F.col("main_n"), F.col("main_size"))).alias("mains")), "crowded-buckets")
+    place = F.xxhash64("first", "bucket")
+    rows = (named.join(broadcast_if_small(crowded), "bucket")
+            .withColumn("part", F.when(F.col("label") == F.col("main"), F.col("others") + F.pmod(place, "mains"))
+                        .otherwise(F.pmod(place, "others")))
+            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.when(
+                F.col("part") < F.col("others"), F.col("others") + F.col("mains")).otherwise(F.col("others")) - 1)))
+            .select("first", "label", "bucket", "part", F.least("part", "with").alias("low"),
+                    F.greatest("part", "with").alias("high")))
+    rows = persist(spark, rows, "bucket-parts")
+    ids = persist(spark, rows.select(F.col("first").alias("doc_id")).distinct(), "candidate-ids")
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every occurrence of a shingle gets its own hash, so that common counts are common hashes."""
+        for batch in batches:
+            hashes = []
+            for text in batch.column(1):
+                items, counts = shingles(text.as_py())
+                before = np.repeat(np.cumsum(counts) - counts, counts)
+                again = (np.arange(len(before)) - before).astype(np.uint64)
+                hashes.append((np.repeat(items, counts) + again * _STEP).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.binary())],
+                                             names=["first", "hashes"])
+
+    def compare(group: pa.Table) -> pa.Table:
+        labels = group["label"].combine_chunks()
+        codes = labels.dictionary_encode().indices.to_numpy()
+        part = group["part"].to_numpy()
+        left, right = (np.flatnonzero(part == group[side][0].as_py()) for side in ("low", "high"))
+        pairs = np.zeros((0, 2), np.int64)
+        if len(left) and len(right) and codes.any():
+            hashes = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["hashes"]]
+            count = np.array([len(x) for x in hashes])
+            common = common_counts([hashes[i] for i in left], [hashes[i] for i in right])
+            either = count[left][:, None] + count[right] - common
+            alike = (common / np.maximum(either, 1) >= threshold) & (codes[left][:, None] != codes[right])
+            i, j = np.nonzero(alike)
+            _, firsts = np.unique(codes, return_index=True)
+            pairs = firsts[np.unique(np.sort(np.stack((codes[left[i]], codes[right[j]]), 1), 1), axis=0)]
+        return pa.table({"a": labels.take(pa.array(pairs[:, 0])), "b": labels.take(pa.array(pairs[:, 1]))})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    bags = persist(spark, docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id").mapInArrow(
+        number, f"first {kind}, hashes binary"), "shingle-bags")
+    return (rows.join(bags, "first").groupBy("bucket", "low", "high")
+            .applyInArrow(compare, f"a {kind}, b {kind}").distinct())
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -117,6 +117,36 @@ def test_classes_of_drifting_copies_equal_brute_force(spark):
     assert [found[i] for i in range(len(family))] == lowest
 
 
+def test_no_copy_of_a_large_family_is_lost(spark):
+    """Copies of a text that is not there itself: few pairs are similar, and some copies have one such pair."""
+    rng = np.random.default_rng(1)
+    words, whole = prose(71, 400).split(), np.ones((3000, 396), np.float32)
+    family = []
+    for i in range(len(whole)):
+        copy = list(words)
+        for place in rng.choice(400, 6, replace=False):
+            copy[place] = f"w{rng.random()}"
+            whole[i, max(place - 4, 0):place + 1] = 0
+        family.append((i, " ".join(copy)))
+    common = whole @ whole.T
+    similar = common / (2 * 396 - common) >= 0.8
+    np.fill_diagonal(similar, True)
+    lowest, before = np.arange(len(whole)), None
+    while before is None or (lowest != before).any():
+        before, lowest = lowest, np.where(similar, lowest, len(whole)).min(1)
+    docs = spark.createDataFrame(family, "doc_id long, text string").repartition(8)
+    found = dict(map(tuple, bag_minhash.near_duplicate_classes(docs).collect()))
+    assert [found[i] for i in range(len(whole))] == lowest.tolist()
+
+
+def test_common_counts(monkeypatch):
+    monkeypatch.setattr(bag_minhash, "COLUMNS", 7)
+    rng = np.random.default_rng(4)
+    left, right = ([rng.permutation(60)[:n].astype(np.uint64) for n in sizes] for sizes in ((0, 9, 40), (25, 60)))
+    want = [[len(np.intersect1d(a, b)) for b in right] for a in left]
+    assert bag_minhash.common_counts(left, right).tolist() == want
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     items = rng.integers(1, 1 << 62, 300).astype(np.uint64)
