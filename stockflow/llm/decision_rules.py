@@ -109,12 +109,15 @@ def _covered(rule: Rule, values: dict[str, np.ndarray], among: np.ndarray) -> np
     return among
 
 
-def _grow(values: dict[str, np.ndarray], bad: np.ndarray, among: np.ndarray,
+def _grow(values: dict[str, np.ndarray], bad: np.ndarray, good: np.ndarray, among: np.ndarray,
           steps: int, longest: int) -> Rule:
-    """Add the condition with the best information gain until only bad rows are covered."""
+    """Add the condition with the best information gain until only bad rows are covered.
+
+    ``bad`` and ``good`` hold each row's weight in its own class and 0 in the other.
+    """
     rule: list[Condition] = []
     while len(rule) < longest:
-        p, n = (among & bad).sum(), (among & ~bad).sum()
+        p, n = bad[among].sum(), good[among].sum()
         if not p or not n:
             break
         base, best, gain = np.log2(p / (p + n)), None, 1e-9
@@ -122,7 +125,7 @@ def _grow(values: dict[str, np.ndarray], bad: np.ndarray, among: np.ndarray,
             for cut in np.unique(np.quantile(x[among], np.linspace(0, 1, steps)).round(6)):
                 for above in (True, False):
                     inside = among & (x >= cut if above else x < cut)
-                    q, m = (inside & bad).sum(), (inside & ~bad).sum()
+                    q, m = bad[inside].sum(), good[inside].sum()
                     if q and q * (np.log2(q / (q + m)) - base) > gain:
                         gain = q * (np.log2(q / (q + m)) - base)
                         best = Condition(name, above, float(cut))
@@ -133,22 +136,26 @@ def _grow(values: dict[str, np.ndarray], bad: np.ndarray, among: np.ndarray,
     return tuple(rule)
 
 
-def learn_rules(values: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.9,
-                most_rules: int = 12, longest: int = 4, steps: int = 48) -> list[Rule]:
+def learn_rules(values: dict[str, np.ndarray], bad: np.ndarray, weights: np.ndarray | None = None,
+                precision: float = 0.9, most_rules: int = 12, longest: int = 4,
+                steps: int = 48) -> list[Rule]:
     """An ordered list of conjunctions, each covering bad rows with the given precision.
 
-    Every third row is kept for pruning and for the test of precision.  No labelled rows,
-    or none that are bad, give an empty list.
+    Every third row is kept for pruning and for the test of precision.  Rows count by their
+    ``weights``, scaled to a mean of 1.  No labelled rows, or none that are bad, give an
+    empty list.
     """
+    weights = np.ones(len(bad)) if weights is None or not len(bad) else weights / weights.mean()
+    bad, good = weights * bad, weights * ~bad
     prune = np.arange(len(bad)) % 3 == 0
     left = np.ones(len(bad), bool)
     rules: list[Rule] = []
     while len(rules) < most_rules:
-        rule = _grow(values, bad, left & ~prune, steps, longest)
+        rule = _grow(values, bad, good, left & ~prune, steps, longest)
         scored = []
         for size in range(1, len(rule) + 1):
             hit = _covered(rule[:size], values, left & prune)
-            p, n = (hit & bad).sum(), (hit & ~bad).sum()
+            p, n = bad[hit].sum(), good[hit].sum()
             scored.append(((p - n) / max(p + n, 1), (p + 1) / (p + n + 1), p, -size))
         if not scored:
             break
@@ -173,13 +180,14 @@ def rules_column(rules: list[Rule]) -> Column:
 
 def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality",
               per_class: int = 8000) -> list[Rule]:
-    """Learn the list from at most ``per_class`` documents of each label."""
+    """Learn the list from at most ``per_class`` documents of each label, weighted to the full mix."""
     sample = labelled_sample(labels, label, per_class)
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id")), "doc_id")
     rows = (with_statistics(chosen).join(F.broadcast(sample), "doc_id")
-            .select("doc_id", "label", *map(feature, FEATURES)).toPandas()
+            .select("doc_id", "label", "weight", *map(feature, FEATURES)).toPandas()
             .sort_values("doc_id", ignore_index=True))
-    return learn_rules({f: rows[f].to_numpy(float) for f in FEATURES}, rows["label"].to_numpy() == 0)
+    return learn_rules({f: rows[f].to_numpy(float) for f in FEATURES}, rows["label"].to_numpy() == 0,
+                       rows["weight"].to_numpy(float))
 
 
 def apply_rules(docs: DataFrame, rules: list[Rule]) -> DataFrame:
