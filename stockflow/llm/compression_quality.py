@@ -60,12 +60,13 @@ def _dictionary(texts: list[str], size: int) -> bytes:
         return b"".join(parts)[:size] or b"\n" * 8
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+def _logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    weights = weights / weights.mean()
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + ridge * np.eye(len(w)),
-                               x.T @ (y - p) - ridge * w)
+        step = np.linalg.solve(x.T @ (x * (weights * p * (1 - p))[:, None]) + ridge * np.eye(len(w)),
+                               x.T @ (weights * (y - p)) - ridge * w)
         w += step
         if np.abs(step).max() < 1e-8:
             break
@@ -78,7 +79,8 @@ def fit_compression(docs: DataFrame, labels: DataFrame, label: str = "quality",
     """Fit on at most ``per_class`` texts of each label, each cut to ``example_chars``.
 
     Only ids for which ``where`` holds are used.  Half of the texts build the
-    dictionaries, the other half the calibration.  Without labelled texts the model scores
+    dictionaries, the other half the calibration, where rows are weighted to the full mix of
+    labels, so that a score means the same for small and large tables.  Without labelled texts the model scores
     every text near 0.5.
     """
     sample = labelled_sample(labels, label, per_class, where)
@@ -97,7 +99,7 @@ def fit_compression(docs: DataFrame, labels: DataFrame, label: str = "quality",
     x = np.array([(1.0, *size_features(t, tools)) for t in rest["text"]])
     mean, spread = x[:, 1:].mean(0), x[:, 1:].std(0) + 1e-9
     x[:, 1:] = (x[:, 1:] - mean) / spread
-    w = _logistic(x, rest["label"].to_numpy(float))
+    w = _logistic(x, rest["label"].to_numpy(float), rest["weight"].to_numpy(float))
     slopes = w[1:] / spread
     return CompressionModel(bad, good, (float(w[0] - slopes @ mean), *map(float, slopes)))
 
