@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.samples import labelled_sample
-from stockflow.storage import read_table
+from stockflow.storage import persist, read_table
 
 BLOCK = 1024
 LEVEL = 3
@@ -51,9 +51,15 @@ def size_features(text: str | None, compressors: list[zstandard.ZstdCompressor])
     return (bad - good) / (bad + good), (bad + good) / (2 * (len(raw) + 20))
 
 
-def _dictionary(texts: list[str], size: int) -> bytes:
-    parts = [raw[i:i + BLOCK // 2] for raw in (t.encode() for t in texts)
-             for i in range(0, len(raw), BLOCK // 2)]
+def spread_parts(text: str | None, most: int) -> list[bytes]:
+    """At most ``most`` parts of half a block, at even distances from the text's start to its end."""
+    raw = (text or "").encode()
+    starts = range(0, len(raw), BLOCK // 2)
+    chosen = np.unique(np.linspace(0, len(starts) - 1, min(most, len(starts))).round().astype(int))
+    return [raw[starts[i]:starts[i] + BLOCK // 2] for i in chosen]
+
+
+def _dictionary(parts: list[bytes], size: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, parts).as_bytes()
     except zstandard.ZstdError:  # too few examples to select from: take them as they are
@@ -75,28 +81,49 @@ def _logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray, ridge: float =
 
 def fit_compression(docs: DataFrame, labels: DataFrame, label: str = "quality",
                     where: Column | None = None, per_class: int = 3000,
-                    example_chars: int = 8192, dictionary_bytes: int = 65_536) -> CompressionModel:
-    """Fit on at most ``per_class`` texts of each label, each cut to ``example_chars``.
+                    parts_per_text: int = 16, dictionary_bytes: int = 65_536) -> CompressionModel:
+    """Fit on at most ``per_class`` texts of each label.
 
     Only ids for which ``where`` holds are used.  Half of the texts build the
-    dictionaries, the other half the calibration, where rows are weighted to the full mix of
+    dictionaries, with ``parts_per_text`` parts from all over each text.  The whole texts of
+    the other half are compressed for the calibration, where rows are weighted to the full mix of
     labels, so that a score means the same for small and large tables.  Without labelled texts the model scores
     every text near 0.5.
     """
-    sample = labelled_sample(labels, label, per_class, where)
-    rows = (docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, example_chars)
-                        .alias("text"))
-            .join(F.broadcast(sample), "doc_id").toPandas()
-            .sort_values("doc_id", ignore_index=True))
-    first = rows.index % 2 == 0
-    bad, good = (_dictionary(list(rows["text"][first & (rows["label"] == k)]), dictionary_bytes)
-                 for k in (0, 1))
+    spark = docs.sparkSession
+    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
+    sample = persist(spark, labelled_sample(labels, label, per_class, where).withColumn("half", half),
+                     "labelled-sample")
+
+    def texts(which: int) -> DataFrame:
+        return docs.select("doc_id", "text").join(
+            F.broadcast(sample.where(F.col("half") == which)), "doc_id").select("doc_id", "label", "weight", "text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [spread_parts(t.as_py(), parts_per_text) for t in batch.column(3)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(parts, pa.list_(pa.binary()))],
+                                             names=["doc_id", "label", "parts"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    examples = (texts(0).mapInArrow(cut, f"doc_id {kind}, label int, parts array<binary>").toPandas()
+                .sort_values("doc_id"))
+    bad, good = (_dictionary([bytes(part) for parts in examples["parts"][examples["label"] == k] for part in parts],
+                             dictionary_bytes) for k in (0, 1))
     plain = CompressionModel(bad, good, (0.0, 0.0, 0.0))
-    rest = rows[~first]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tools = plain.compressors()
+        for batch in batches:
+            sizes = np.array([size_features(t.as_py(), tools) for t in batch.column(3)]).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *map(pa.array, sizes.T.copy())],
+                                             names=["doc_id", "label", "weight", "difference", "rate"])
+
+    rest = (texts(1).mapInArrow(measure, f"doc_id {kind}, label int, weight double, difference double, rate double")
+            .toPandas().sort_values("doc_id"))
     if not len(rest):
         return plain
-    tools = plain.compressors()
-    x = np.array([(1.0, *size_features(t, tools)) for t in rest["text"]])
+    x = np.column_stack((np.ones(len(rest)), rest["difference"], rest["rate"]))
     mean, spread = x[:, 1:].mean(0), x[:, 1:].std(0) + 1e-9
     x[:, 1:] = (x[:, 1:] - mean) / spread
     w = _logistic(x, rest["label"].to_numpy(float), rest["weight"].to_numpy(float))
