@@ -2,7 +2,7 @@
 
 The search is prefix doubling over text positions: strings are told apart by short
 prefixes first, those that are unique drop out, and the rest is compared by pairs of
-prefix ranks at a growing offset until it is unique or past the wanted length.  A rank
+prefix ranks, with prefixes doubled until two of them cover the wanted length.  A rank
 here is a 64-bit fingerprint, which is equal exactly where a sorted rank would be.
 
 To rank every byte would take many times the size of the text.  So positions are first
@@ -60,16 +60,24 @@ def block_ranks(raw: bytes, length: int, prefix: int) -> tuple[np.ndarray, np.nd
 def window_ranks(raw: bytes, chosen: np.ndarray, length: int, prefix: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and rank of every window of the ``chosen`` blocks.
 
-    The rank pairs those of the prefixes at the start and at the offset where the second
-    one ends with the window.
+    Prefixes double in width, each ranked by the pair of its halves, until two of them cover
+    the window.  The window's rank pairs those at its start and at the offset where the
+    second one ends with it.
     """
     sums = running_sums(raw)
     _, starts, ends = blocks(sums, length, prefix)
     sizes = (ends - starts)[chosen]
     at = np.repeat(starts[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    second = at + length - prefix
-    pair = fingerprints(sums, at, at + prefix) * np.uint64(3) + fingerprints(sums, second, second + prefix)
-    return at, mix(pair)
+
+    def ranks(first: np.ndarray, width: int) -> np.ndarray:
+        if width == prefix:
+            return fingerprints(sums, first, first + prefix)
+        return mix(ranks(first, width // 2) * np.uint64(3) + ranks(first + width // 2, width // 2))
+
+    width = prefix
+    while 2 * width < length:
+        width *= 2
+    return at, mix(ranks(at, width) * np.uint64(3) + ranks(at + length - width, width))
 
 
 def _rows(docs: DataFrame, arrays_of: Callable[..., tuple[np.ndarray, ...]], schema: str) -> DataFrame:
