@@ -46,8 +46,11 @@ UNWANTED_NAME = re.compile(
     r"(?<!has-)(?<!with-)(?<!no-)(?<![a-z])(?:ads?|advert\w*|adsense|promo\w*|sponsor\w*|banner|cookies?"
     r"|consent|gdpr|notices?|alert|popup|modal|overlay|sidebar|rail|menus?|nav|navbar|navigation"
     r"|breadcrumbs?|footer|comments?|commentlist|comment\w*|disqus|respond|replies|reply|share|sharing|social"
-    r"|related|recommend\w*|newsletter|subscri\w*|signup|login|widgets?|toolbar|pagination|pager"
+    r"|related|recommend\w*|newsletter|subscri\w*|signup|login|(?<!elementor-)widgets?|toolbar|pagination|pager"
     r"|copyright|disclaimer|skip-link|search)(?![a-z])", re.I)
+#: Those of them that never name a wrapper around an article, however long their text is.
+NEVER_ARTICLE = re.compile(r"(?<![a-z])(?:comment|disqus|respond|repl(?:y|ies)|cookie|consent|gdpr|notice|newsletter"
+                           r"|subscri|disclaimer|copyright|related|recommend|ads?(?![a-z])|advert|sponsor)", re.I)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WHOLE = {"html", "body", "main", "article"}
 
@@ -62,7 +65,11 @@ class Page:
     parents: list[int] = field(default_factory=lambda: [-1])
     names: list[str] = field(default_factory=lambda: [""])
     index: dict[tuple[int, str], int] = field(default_factory=dict)
-    blocks: list[tuple[int, str, bool, int, bool]] = field(default_factory=list)
+    blocks: list[tuple[int, str, bool, int, bool, int]] = field(default_factory=list)
+    #: Elements with an unwanted name: the one around it, its container (-1: none of its own),
+    #: whether it may be a wrapper of the article, and whether it is one.  The first is the page.
+    named: list[tuple[int, int, bool]] = field(default_factory=lambda: [(-1, 0, True)])
+    wraps: list[bool] = field(default_factory=lambda: [True])
 
     def child(self, parent: int, name: str) -> int:
         key = parent, name
@@ -72,6 +79,34 @@ class Page:
             self.names.append(name)
         return self.index[key]
 
+    def name(self, around: int, node: int, may_wrap: bool) -> int:
+        self.named.append((around, node, may_wrap))
+        self.wraps.append(False)
+        return len(self.named) - 1
+
+    def wrap(self, name: int) -> None:
+        """The named element and all around it are wrappers of the article."""
+        while name > 0:
+            self.wraps[name] = True
+            name = self.named[name][0]
+
+    def find_wrapper(self) -> None:
+        """A named element with more text of its own than no name rules out holds the article."""
+        shown, own = self.shown([True] + [False] * (len(self.parents) - 1), 0), [0] * len(self.named)
+        for _, text, wanted, linked, _, name in self.blocks:
+            if wanted:
+                own[0 if shown[name] else name] += max(len(text) - linked, 0)
+        most = max((n for n, (_, _, may_wrap) in enumerate(self.named) if may_wrap), key=lambda n: (own[n], -n))
+        self.wrap(most)
+
+    def shown(self, inside: list[bool], node: int) -> list[bool]:
+        """Which named elements count as article if ``node`` holds it: wrappers, and those around it."""
+        shown = [True]
+        for (around, container, _), wraps in zip(self.named[1:], self.wraps[1:]):
+            shown.append(shown[around] and (wraps or (
+                node > 0 and container >= 0 and (container == node or not inside[container]))))
+        return shown
+
     def path(self, node: int) -> str:
         parts = []
         while node > 0:
@@ -90,8 +125,9 @@ class Page:
     def sums(self) -> tuple[list[int], list[int]]:
         """Characters of wanted text outside links, and top headings, below each node."""
         chars, tops = [0] * len(self.parents), [0] * len(self.parents)
-        for node, text, wanted, linked, top in self.blocks:
-            if wanted:
+        shown = self.shown([True] * len(self.parents), 0)
+        for node, text, wanted, linked, top, name in self.blocks:
+            if wanted and shown[name]:
                 chars[node] += max(len(text) - linked, 0)
                 tops[node] += top
         for node in range(len(self.parents) - 1, 0, -1):
@@ -121,18 +157,15 @@ class Page:
         inside = [False] * len(self.parents)
         for n in range(len(self.parents)):
             inside[n] = n == node or (n > 0 and inside[self.parents[n]])
-        return " ".join(text for n, text, wanted, _, _ in self.blocks if wanted and inside[n])
-
-
-def _unwanted(tag: str, names: str) -> bool:
-    return tag in UNWANTED or (tag not in WHOLE and bool(names) and bool(UNWANTED_NAME.search(names)))
+        shown = self.shown(inside, node)
+        return " ".join(text for n, text, wanted, _, _, name in self.blocks if wanted and inside[n] and shown[name])
 
 
 def parse(source: str) -> Page:
     """Blocks of a page in order; malformed markup is closed as browsers close it."""
     page = Page()
-    # (tag, node, wanted, in a header, in an article or main element)
-    stack: list[tuple[str, int, bool, bool, bool]] = [("", 0, True, False, False)]
+    # (tag, node, wanted, in a header, in an article or main element, innermost named element)
+    stack: list[tuple[str, int, bool, bool, bool, int]] = [("", 0, True, False, False, 0)]
     parts: list[str] = []
     linked, links, at = 0, 0, 0
 
@@ -142,11 +175,11 @@ def parse(source: str) -> Page:
             text = "".join(parts)
             text = " ".join((html.unescape(text) if "&" in text else text).split())
             if text:
-                _, node, wanted, in_header, in_article = stack[-1]
+                _, node, wanted, in_header, in_article, name = stack[-1]
                 heading = next((s[0] for s in reversed(stack) if s[0] not in INLINE), "")
                 if in_header and not (in_article and heading in HEADINGS):
                     wanted = False
-                page.blocks.append((node, text, wanted, linked, heading == "h1"))
+                page.blocks.append((node, text, wanted, linked, heading == "h1", name))
             parts.clear()
         linked = 0
 
@@ -179,7 +212,7 @@ def parse(source: str) -> Page:
             if tag in INLINE:  # an inline element ends inside its block
                 for i in range(len(stack) - 1, 0, -1):
                     if stack[i][0] == tag:
-                        if not stack[i][2] and stack[i - 1][2]:
+                        if stack[i][2::3] != stack[i - 1][2::3]:
                             flush()
                         del stack[i:]
                         break
@@ -199,21 +232,30 @@ def parse(source: str) -> Page:
         if tag in CLOSES:
             close(CLOSES[tag], SCOPES[tag])
         links = links or tag == "a"
-        _, node, wanted, in_header, in_article = stack[-1]
+        _, node, wanted, in_header, in_article, name = stack[-1]
         values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(found[3])}
-        if wanted and _unwanted(tag, " ".join(values.values())):
-            if tag in INLINE:
-                flush()
-            wanted = False
-        if tag not in INLINE and tag not in CLOSES and tag not in HEADINGS:
+        names = " ".join(values.values())
+        unwanted = bool(names) and bool(UNWANTED_NAME.search(names))
+        wanted = wanted and tag not in UNWANTED
+        own = tag not in INLINE and tag not in CLOSES and tag not in HEADINGS
+        if own:
             classes = ".".join(sorted(re.sub(r"\d+", "#", values.get("class", "").lower())
                                       .replace("/", "").split()))
             node = page.child(node, f"{tag}.{classes}" if classes else tag)
+        if wanted and unwanted and tag not in WHOLE:
+            if tag in INLINE:
+                flush()
+            name = page.name(name, node if own else -1, page.named[name][2] and not NEVER_ARTICLE.search(names))
+        elif wanted and tag == "main":
+            page.wrap(name)
+        elif wanted and tag == "article" and not unwanted and not in_article and not page.named[name][2]:
+            name = page.name(name, node, True)
         stack.append((tag, node, wanted, in_header or tag == "header",
-                      in_article or tag in ("article", "main")))
+                      in_article or tag in ("article", "main"), name))
     if at < len(source):
         parts.append(source[at:])
     flush()
+    page.find_wrapper()
     return page
 
 
