@@ -122,22 +122,20 @@ class Page:
                 return None
         return node
 
-    def sums(self) -> tuple[list[int], list[int]]:
-        """Characters of wanted text outside links, and top headings, below each node."""
-        chars, tops = [0] * len(self.parents), [0] * len(self.parents)
+    def sums(self) -> list[int]:
+        """Characters of headings, and of other wanted text outside links, below each node."""
+        chars = [0] * len(self.parents)
         shown = self.shown([True] * len(self.parents), 0)
-        for node, text, wanted, linked, top, name in self.blocks:
+        for node, text, wanted, linked, heading, name in self.blocks:
             if wanted and shown[name]:
-                chars[node] += max(len(text) - linked, 0)
-                tops[node] += top
+                chars[node] += len(text) if heading else max(len(text) - linked, 0)
         for node in range(len(self.parents) - 1, 0, -1):
             chars[self.parents[node]] += chars[node]
-            tops[self.parents[node]] += tops[node]
-        return chars, tops
+        return chars
 
     def best(self) -> int:
-        """The narrowest container that holds nearly all wanted text and its title."""
-        chars, tops = self.sums()
+        """The article or main element with most text, or the narrowest container that holds all of it."""
+        chars = self.sums()
         for tag in ("article", "main"):
             named = [n for n, name in enumerate(self.names) if name.split(".")[0] == tag]
             if named and 2 * chars[(top := max(named, key=lambda n: (chars[n], -n)))] > chars[0]:
@@ -148,7 +146,7 @@ class Page:
         node = 0
         while node in children:
             inner = max(children[node], key=lambda n: (chars[n], -n))
-            if not chars[inner] or 10 * chars[inner] < 8 * chars[node] or tops[inner] < tops[node]:
+            if not chars[inner] or chars[inner] < chars[node]:
                 break
             node = inner
         return node
@@ -179,7 +177,7 @@ def parse(source: str) -> Page:
                 heading = next((s[0] for s in reversed(stack) if s[0] not in INLINE), "")
                 if in_header and not (in_article and heading in HEADINGS):
                     wanted = False
-                page.blocks.append((node, text, wanted, linked, heading == "h1", name))
+                page.blocks.append((node, text, wanted, linked, heading in HEADINGS, name))
             parts.clear()
         linked = 0
 
