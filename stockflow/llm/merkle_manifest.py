@@ -15,6 +15,8 @@ from __future__ import annotations
 from hashlib import sha256
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,16 +109,19 @@ def _layers(nodes: DataFrame, most: int, levels: int) -> list[DataFrame]:
 
 def _witnessed(nodes: DataFrame, above: DataFrame, levels: int, keep: list[str]) -> DataFrame:
     """``keep`` columns of the nodes and their ``witness``, extended by that of their block in ``above``."""
-    def extend(block: pd.DataFrame, top: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("at")
-        _, own = build_subtree(block["digest"].tolist(), levels_above(int(block["n"].iloc[0]), levels))
-        rest = top["witness"].iloc[0]
-        return block[keep].assign(witness=[f"{w} {rest}".strip() for w in own])
+    def extend(rows: pa.Table) -> pa.Table:
+        is_node = rows["digest"].is_valid()
+        rest = rows.filter(pc.invert(is_node))["witness"][0].as_py()
+        block = rows.filter(is_node).sort_by("at")
+        _, own = build_subtree(block["digest"].to_pylist(), levels_above(block["n"][0].as_py(), levels))
+        return block.select(keep).append_column("witness", pa.array([f"{w} {rest}".strip() for w in own]))
 
     kinds = [f"`{c}` {nodes.schema[c].dataType.simpleString()}" for c in keep]
-    blocks = nodes.select("tree", "at", "n", "digest", *[c for c in keep if c not in NODE.split()])
-    return (blocks.groupBy("tree", _block(levels)).cogroup(above.groupBy("tree", "at"))
-            .applyInPandas(extend, ", ".join([*kinds, "witness string"])))
+    blocks = nodes.select("tree", "at", "n", "digest", *[c for c in keep if c not in NODE.split()], _block(levels))
+    # The row above joins its block as one more row, without a digest.
+    above = above.select("tree", F.col("at").cast("bigint").alias("block"), "witness")
+    return (blocks.unionByName(above, allowMissingColumns=True).groupBy("tree", "block")
+            .applyInArrow(extend, ", ".join([*kinds, "witness string"])))
 
 
 def _down(layers: list[DataFrame], roots: DataFrame, levels: int, keep: list[str]) -> DataFrame:
