@@ -51,10 +51,36 @@ UNWANTED_NAME = re.compile(
 #: Those of them that never name a wrapper around an article, however long their text is.
 NEVER_ARTICLE = re.compile(r"(?<![a-z])(?:comment|disqus|respond|repl(?:y|ies)|cookie|consent|gdpr|notice|newsletter"
                            r"|subscri|disclaimer|copyright|related|recommend|ads?(?![a-z])|advert|sponsor)", re.I)
+#: Of the words above, those that articles also use in names of their own, as in ``related-work``.
+PLAIN_WORD = re.compile(r"comments?|notices?|alert|menus?|rail|repl(?:y|ies)|respond|share|sharing|social|related"
+                        r"|recommend\w*|search", re.I)
+#: Words of layout that may stand beside a plain word in the name of page furniture.
+LAYOUT_WORD = re.compile(
+    r"(?:the|and|us|this|on|by|of|to|in|site|page|main|top|bottom|left|right|inner|outer|mobile|desktop|sticky|open"
+    r"|list|items?|box|area|form|field|input|section|wrap(?:per)?|container|content|body|block|group|row|col(?:umn)?"
+    r"|panel|bar|buttons?|btn|icons?|links?|count|title|heading|header|text|posts?|articles?|stor(?:y|ies)|news"
+    r"|reading|topics?|thread|user|reader|author|media|tools?|results?|toggle|facebook|twitter|wp|js|id|no)?", re.I)
+#: Headers with such names belong to an article, not to the site.
+ARTICLE_HEADER = re.compile(r"(?<![a-z])(?:entry|post|article|story|content)(?![a-z])", re.I)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WHOLE = {"html", "body", "main", "article"}
 
 
+def names_furniture(names: str) -> bool:
+    """Whether one of the names says that an element is no part of an article.
+
+    A plain word alone says so, or with words of layout (``share-buttons``), but not with
+    others (``share-price``).
+    """
+    for name in names.split():
+        for found in UNWANTED_NAME.finditer(name):
+            rest = re.split(r"[^a-zA-Z]+", name[:found.start()] + "-" + name[found.end():])
+            if not PLAIN_WORD.fullmatch(found[0]) or all(
+                    LAYOUT_WORD.fullmatch(w) or UNWANTED_NAME.fullmatch(w) for w in rest):
+                return True
+    return False
+
+
 @dataclass
 class Page:
     """Blocks of text and the tree of generalised containers that they lie in.
@@ -166,6 +192,23 @@ def parse(source: str) -> Page:
     stack: list[tuple[str, int, bool, bool, bool, int]] = [("", 0, True, False, False, 0)]
     parts: list[str] = []
     linked, links, at = 0, 0, 0
+    #: Elements of an article that only their id names, and those that may hold reader comments.
+    by_id: dict[int, str] = {}
+    last_part: set[int] = set()
+
+    def head_section(title: str, name: int) -> None:
+        """An element with the id of its own heading is a section of the article.
+
+        Reader comments have such a heading too, but no other section follows them.
+        """
+        for other in [n for n in last_part if page.named[n][0] == name]:
+            page.wraps[other] = True
+            last_part.discard(other)
+        if by_id.pop(name, None) == re.sub(r"\W+", "-", title.lower()).strip("-"):
+            if NEVER_ARTICLE.match(title) and title.lower().startswith(("comment", "repl", "respon")):
+                last_part.add(name)
+            else:
+                page.wraps[name] = True
 
     def flush() -> None:
         nonlocal linked
@@ -177,6 +220,8 @@ def parse(source: str) -> Page:
                 heading = next((s[0] for s in reversed(stack) if s[0] not in INLINE), "")
                 if in_header and not (in_article and heading in HEADINGS):
                     wanted = False
+                if in_article and wanted and heading in HEADINGS:
+                    head_section(text, name)
                 page.blocks.append((node, text, wanted, linked, heading in HEADINGS, name))
             parts.clear()
         linked = 0
@@ -233,7 +278,7 @@ def parse(source: str) -> Page:
         _, node, wanted, in_header, in_article, name = stack[-1]
         values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(found[3])}
         names = " ".join(values.values())
-        unwanted = bool(names) and bool(UNWANTED_NAME.search(names))
+        unwanted = bool(names) and tag not in HEADINGS and names_furniture(names)
         wanted = wanted and tag not in UNWANTED
         own = tag not in INLINE and tag not in CLOSES and tag not in HEADINGS
         if own:
@@ -244,12 +289,14 @@ def parse(source: str) -> Page:
             if tag in INLINE:
                 flush()
             name = page.name(name, node if own else -1, page.named[name][2] and not NEVER_ARTICLE.search(names))
+            if in_article and tag in ("section", "div") and names == values.get("id"):
+                by_id[name] = names.lower()
         elif wanted and tag == "main":
             page.wrap(name)
         elif wanted and tag == "article" and not unwanted and not in_article and not page.named[name][2]:
             name = page.name(name, node, True)
-        stack.append((tag, node, wanted, in_header or tag == "header",
-                      in_article or tag in ("article", "main"), name))
+        stack.append((tag, node, wanted, in_header or tag == "header", in_article or tag in ("article", "main")
+                      or (tag == "header" and bool(ARTICLE_HEADER.search(names))), name))
     if at < len(source):
         parts.append(source[at:])
     flush()
@@ -267,8 +314,11 @@ def extract(source: str | None, paths: list[str] | None) -> str:
     return page.text(page.best())
 
 
-def host_paths(pages: DataFrame, most: int = 8) -> DataFrame:
-    """The ``most`` best-voted container paths of each host, best first: host, paths."""
+def host_paths(pages: DataFrame, min_share: float = 0.002) -> DataFrame:
+    """The container paths that at least ``min_share`` of a host's pages vote for, best first: host, paths.
+
+    Pages of rarer templates keep their own choice.
+    """
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             choices = []
@@ -282,9 +332,10 @@ def host_paths(pages: DataFrame, most: int = 8) -> DataFrame:
     votes = (pages.select("host", "html").mapInArrow(vote, "host string, path string")
              .where("host IS NOT NULL AND path <> ''")
              .groupBy("host", "path").agg(F.count("*").alias("votes")))
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    return (votes.withColumn("place", place).where(F.col("place") <= most)
-            .groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "path"))).alias("p"))
+    every = F.sum("votes").over(Window.partitionBy("host"))
+    return (votes.withColumn("every", every).where(F.col("votes") >= min_share * F.col("every"))
+            .groupBy("host").agg(F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("votes"), "path")))
+                                 .alias("p"))
             .select("host", F.col("p.path").alias("paths")))
 
 
