@@ -81,14 +81,30 @@ def seed_filter(seeds: DataFrame) -> np.ndarray:
     return np.packbits(table)
 
 
+def best_stretch(words: np.ndarray, min_percent: int) -> tuple[int, int, int]:
+    """First word, length and matched words of the stretch with most of the sorted ``words``.
+
+    At least ``min_percent`` of a stretch are matched.  From the k-th to the m-th matched word
+    that holds if ``level[m] + 100 >= level[k] + min_percent``, where level falls with every gap.
+    """
+    level = 100 * np.arange(len(words)) - min_percent * words
+    highest = np.maximum.accumulate(level[::-1])  # of this and all later words, last word first
+    last = len(words) - 1 - np.searchsorted(highest, level - 100 + min_percent)
+    first = int(np.argmax(last - np.arange(len(words))))
+    last = int(last[first])
+    return int(words[first]), int(words[last] - words[first] + 1), last - first + 1
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13,
-                       min_share: float = 0.7) -> DataFrame:
+                       min_percent: int = 70) -> DataFrame:
     """One row per document and benchmark item that overlap.
 
     Columns: doc_id, item_id, first_word and n_words (the stretch in the document) and
-    matched_words (those proven equal by a seed).  A stretch counts from ``min_words``
-    matched words on if they are ``min_share`` of it.  Case and punctuation do not matter.
-    Null texts have no words; an item of fewer than ``min_words`` words never matches.
+    matched_words (those proven equal by a seed).  Of all stretches whose words are matched to
+    ``min_percent``, the one with most matched words is returned if these are ``min_words`` or
+    more, so further copied passages never hide one.  Case and punctuation do not matter.
+    Null texts have no words; an item of fewer than ``min_words`` words never matches.  Rows
+    with one doc_id count as one document, those with one item_id as one item.
     """
     spark = docs.sparkSession
     items = persist(spark, seed_table(benchmark, "item_id").select(
@@ -99,16 +115,22 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
         F.col("mask") + 1)
     words = (hits.join(broadcast_if_small(items), "seed")
              .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-             .agg(F.array_distinct(F.flatten(F.collect_set(
-                 F.transform(offsets, lambda o: F.col("at") + o)))).alias("words")))
-    stretch = words.select(
-        "doc_id", "item_id", F.array_min("words").alias("first_word"),
-        (F.array_max("words") - F.array_min("words") + 1).alias("n_words"),
-        F.size("words").cast("bigint").alias("matched_words"))
+             .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set(
+                 F.transform(offsets, lambda o: F.col("at") + o))))).alias("words"))
+             .where(F.size("words") >= min_words).select("doc_id", "item_id", "words"))
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.array([best_stretch(w.values.to_numpy(), min_percent) for w in batch.column(2)], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], *(pa.array(c) for c in found.reshape(-1, 3).T)],
+                names=["doc_id", "item_id", "first_word", "n_words", "matched_words"])
+
+    kinds = [f"{c} {words.schema[c].dataType.simpleString()}" for c in ("doc_id", "item_id")]
     best = F.max_by(F.struct("first_word", "n_words", "matched_words"),
                     F.struct("matched_words", -F.col("first_word")))
-    return (stretch.where((F.col("matched_words") >= min_words)
-                          & (F.col("matched_words") >= min_share * F.col("n_words")))
+    return (words.mapInArrow(stretches, ", ".join(kinds) + ", first_word bigint, n_words bigint, matched_words bigint")
+            .where(F.col("matched_words") >= min_words)
             .groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*"))
 
 
