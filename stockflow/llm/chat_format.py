@@ -1,7 +1,9 @@
 """Chat transcripts as one training string per conversation, with a loss mask.
 
-Turns are gathered per conversation, sorted, merged where neighbours have the same role
-and joined to one string, all as Spark expressions.  A block reads
+Turns are put in order per conversation, merged where neighbours have the same role,
+collected and joined to one string, all as Spark expressions.  Where a role changes and where
+each text starts are worked out before collecting, so time grows with the number of turns.
+A block reads
 
     <|im_start|>role<|im_sep|>text<|im_part|>next text of the same role<|im_end|>
 
@@ -12,10 +14,12 @@ more, so :func:`unescape` restores any text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, SEP, PART, END = "<|im_start|>", "<|im_sep|>", "<|im_part|>", "<|im_end|>"
+#: Code points of the parts in which a long string is searched.
+CUT = 1024
 #: What follows the first character of a control string of common chat templates.
 _REST = r"(?=\||/?s>|/?INST\]|</?SYS>>)"
 
@@ -28,52 +32,6 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _REST, "$1$2")
 
 
-def _merged(turns: Column) -> Column:
-    """Adjacent turns of one role as one block with several parts."""
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.get(blocks, F.size(blocks) - 1)
-        one = F.array(turn["text"])
-        return F.when(
-            last["role"] == turn["role"],
-            F.concat(F.slice(blocks, F.lit(1), F.size(blocks) - 1),
-                     F.array(F.struct(last["role"].alias("role"),
-                                      F.concat(last["parts"], one).alias("parts"))))
-        ).otherwise(F.concat(blocks, F.array(F.struct(turn["role"].alias("role"),
-                                                      one.alias("parts")))))
-
-    return F.aggregate(turns, F.array().cast("array<struct<role:string,parts:array<string>>>"), add)
-
-
-def _pieces(blocks: Column) -> Column:
-    """The output string in order, cut where the loss mask changes."""
-    def piece(text: Column, loss: Column) -> Column:
-        return F.struct(text.alias("text"), loss.alias("loss"))
-
-    def block(b: Column) -> Column:
-        head = piece(F.concat(F.lit(START), escape(b["role"]), F.lit(SEP)), F.lit(False))
-        parts = F.flatten(F.transform(b["parts"], lambda t, i: F.array(
-            piece(F.when(i > 0, PART).otherwise(""), F.lit(False)),
-            piece(escape(t), b["role"] == "assistant"))))
-        return F.concat(F.array(head), parts, F.array(piece(F.lit(END), F.lit(False))))
-
-    return F.flatten(F.transform(blocks, block))
-
-
-def _spans(pieces: Column) -> Column:
-    """Start (from 0) and length, in code points, of every piece under the loss mask."""
-    zero = F.struct(F.lit(0).cast("bigint").alias("at"),
-                    F.array().cast("array<struct<start:bigint,length:bigint>>").alias("spans"))
-
-    def add(s: Column, p: Column) -> Column:
-        n = F.length(p["text"]).cast("bigint")
-        span = F.array(F.struct(s["at"].alias("start"), n.alias("length")))
-        return F.struct((s["at"] + n).alias("at"),
-                        F.when(p["loss"], F.concat(s["spans"], span)).otherwise(s["spans"])
-                        .alias("spans"))
-
-    return F.aggregate(pieces, zero, add, lambda s: s["spans"])
-
-
 def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                  role: str = "role", text: str = "text") -> DataFrame:
     """One row per conversation: its id, ``formatted`` and ``loss_spans``.
@@ -82,14 +40,26 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     roles and texts count as empty.  Turns go by number, null first; equal numbers by role
     and text.  Repeated rows are turns of their own.  An empty table gives no rows.
     """
-    one = F.struct(F.col(turn).alias("turn"), F.coalesce(role, F.lit("")).alias("role"),
-                   F.coalesce(text, F.lit("")).alias("text"))
-    return (turns.select(F.col(conversation).alias("_id"), one.alias("_turn"))
-            .groupBy("_id").agg(F.sort_array(F.collect_list("_turn")).alias("turns"))
-            .select("_id", _pieces(_merged(F.col("turns"))).alias("pieces"))
-            .select(F.col("_id").alias(conversation),
-                    F.array_join(F.transform("pieces", lambda p: p["text"]), "").alias("formatted"),
-                    _spans(F.col("pieces")).alias("loss_spans")))
+    order = Window.partitionBy("_id").orderBy("turn", "role", "text")
+    rows = turns.select(F.col(conversation).alias("_id"), F.col(turn).alias("turn"),
+                        F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+    opens = F.coalesce(F.lag("role").over(order) != F.col("role"), F.lit(True))
+    closes = F.coalesce(F.lead("role").over(order) != F.col("role"), F.lit(True))
+    rows = rows.select(
+        "_id", F.row_number().over(order).alias("number"), (F.col("role") == "assistant").alias("loss"),
+        F.when(opens, F.concat(F.lit(START), escape(F.col("role")), F.lit(SEP))).otherwise(PART).alias("before"),
+        escape(F.col("text")).alias("text"), F.when(closes, END).otherwise("").alias("after"))
+    size = F.sum(F.length("before") + F.length("text") + F.length("after")).over(
+        Window.partitionBy("_id").orderBy("number"))
+    piece = F.struct("number", F.concat("before", "text", "after").alias("text"), "loss",
+                     (size - F.length("text") - F.length("after")).alias("start"),
+                     F.length("text").cast("bigint").alias("length"))
+    return (rows.select("_id", piece.alias("piece"))
+            .groupBy("_id").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+            .select(F.col("_id").alias(conversation), F.array_join("pieces.text", "").alias("formatted"),
+                    F.transform(F.filter("pieces", lambda p: p["loss"]),
+                                lambda p: F.struct(p["start"].alias("start"), p["length"].alias("length")))
+                    .alias("loss_spans")))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -108,9 +78,19 @@ def read_turns(formatted: Column) -> Column:
 
 
 def loss_text(formatted: Column, spans: Column) -> Column:
-    """All text under the loss mask, as it was before formatting."""
-    return F.array_join(F.transform(spans, lambda s: unescape(
-        F.substring(formatted, (s["start"] + 1).cast("int"), s["length"].cast("int")))), "")
+    """All text under the loss mask, as it was before formatting.
+
+    The string is cut into equal parts once, so that no span is looked up from its beginning.
+    """
+    def marked(parts: Column, span: Column) -> Column:
+        skip = (span["start"] % CUT).cast("int")
+        near = F.slice(parts, F.floor(span["start"] / CUT).cast("int") + 1,
+                       F.ceil((skip + span["length"]) / CUT).cast("int"))
+        return F.substring(F.array_join(near, ""), skip + 1, span["length"].cast("int"))
+
+    parts = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{CUT}}}"), F.lit(0))
+    return F.transform(F.array(parts), lambda p: F.array_join(
+        F.transform(spans, lambda s: unescape(marked(p, s))), ""))[0]
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
