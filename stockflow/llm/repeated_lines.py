@@ -132,15 +132,15 @@ def repeated_runs(lines: DataFrame, min_words: int) -> DataFrame:
             .where(F.struct("doc_id", "first") > F.col("earliest")).select("doc_id", "first", "past"))
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
-    """``docs`` with later copies of repeated lines cut from ``text``, and ``removed_lines``.
+def without_repeated_lines(docs: DataFrame, min_words: int = 8, count: str = "removed_lines") -> DataFrame:
+    """``docs`` with later copies of repeated lines cut from ``text``, and their number in ``count``.
 
     Order is by doc_id and place in the text; the first copy stays.  A run of lines counts
     as repeated from ``min_words`` words on.  All other columns and rows stay, also where
     nothing is left of a text.  Null texts stay null and empty texts empty; rows with a null
-    doc_id stay as they are.  doc_id must be unique.
+    doc_id stay as they are.  doc_id must be unique.  A column that is named as ``count`` is replaced.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop(count)
     lines = persist(spark, line_table(docs.where("doc_id IS NOT NULL")), "text-lines")
     runs = repeated_runs(lines, min_words).groupBy("doc_id").agg(
         F.collect_set(F.struct("first", "past")).alias("_runs"))
@@ -168,10 +168,10 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
             columns = batch.columns[:len(names)]
             columns[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())],
-                                             names=[*names, "removed_lines"])
+                                             names=[*names, count])
 
     return joined.mapInArrow(cut, StructType([*docs.schema.fields,
-                                              StructField("removed_lines", LongType())]))
+                                              StructField(count, LongType())]))
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
