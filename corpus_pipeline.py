@@ -38,10 +38,10 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``n_chars`` follows the text; no row goes, also where no line is left."""
-    cut = without_repeated_lines(docs)
-    return cut.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text").cast("bigint"))
-                          .otherwise(F.col("n_chars"))).select(docs.columns)
+    """``n_chars``, if there, follows the text; no row goes, also where no line is left."""
+    cut = without_repeated_lines(docs, count="_removed_lines")
+    n_chars = F.when(F.col("_removed_lines") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
+    return (cut.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else cut).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
