@@ -102,6 +102,24 @@ def used_landings(landed_files: DataFrame, first_month: int | None = None,
             .select("landing_id", "source_file"))
 
 
+def usable_landings(landed_files: DataFrame) -> DataFrame:
+    """The landings that did not fail and whose header has all required names."""
+    return landed_files.where(F.col("error").isNull() & (F.size(missing_names(F.col("header"))) == 0))
+
+
+def landings_in_use(landed_files: DataFrame) -> DataFrame:
+    """Each usable landing with the time during which it supplied its file's lines.
+
+    Columns landing_id, source_file, ``used_from`` (its ``landed_at``) and ``used_until``, when
+    the next usable landing of the file replaced it (NULL if none did).  A landing replaced at
+    the moment it arrived was never in use.
+    """
+    order = Window.partitionBy("source_file").orderBy("landed_at", "landing_id")
+    return usable_landings(landed_files).select(
+        "landing_id", "source_file", F.col("landed_at").alias("used_from"),
+        F.lead("landed_at").over(order).alias("used_until"))
+
+
 def landing_line_counts(movements: DataFrame) -> DataFrame:
     """Distinct ``line_no`` per landing; repeated lines of a landing count once."""
     return (movements.select("landing_id", "line_no").dropDuplicates()

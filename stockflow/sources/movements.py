@@ -55,9 +55,12 @@ def type_lines(raw: DataFrame) -> DataFrame:
 
 def typed_lines(movements: DataFrame, landed_files: DataFrame, first_month: int | None,
                 last_month: int | None, where: Column | None = None,
-                dedupe: bool = True, columns: list[str] | None = None) -> DataFrame:
+                dedupe: bool = True, columns: list[str] | None = None,
+                used: DataFrame | None = None) -> DataFrame:
     """Typed lines of used landings in the file-month window, each line once.
 
+    ``used`` names other landings (``landing_id``) to read than those in use now.
+
     ``where`` is a predicate over typed columns applied before the
     de-duplication (copies are equal in every field, so this is safe).
     Without a window (``first_month`` None) all file months are read.
@@ -68,7 +71,9 @@ def typed_lines(movements: DataFrame, landed_files: DataFrame, first_month: int
     one line per pair, and it plans as a hash aggregate that also drops
     copies map-side before the shuffle.
     """
-    used = small_side(used_landings(landed_files, first_month, last_month).select("landing_id"))
+    if used is None:
+        used = used_landings(landed_files, first_month, last_month)
+    used = small_side(used.select("landing_id").distinct())
     raw = movements
     if first_month is not None:
         raw = raw.where(F.col("file_month").between(first_month, last_month))
