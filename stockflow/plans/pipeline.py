@@ -20,10 +20,10 @@ from stockflow.plans import employment as E
 from stockflow.sinks.export import export_panel
 from stockflow.storage import work_dir
 
+
 def export_order() -> list:
-    """Export order: year and month (NULLs last), then the cell."""
-    return [F.asc_nulls_last("year"), F.asc_nulls_last("month"),
-            *[F.asc_nulls_last(c) for c in CELL]]
+    """Order of a month's rows in the export: by cell, NULLs last."""
+    return [F.asc_nulls_last(c) for c in CELL]
 
 
 def export_run(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import feed_url, month_series
+from stockflow.sources.text_files import split_fields
 from stockflow.storage import small_side
 
 FETCH_SCHEMA = "url string, path string, size_bytes bigint, error string"
@@ -94,13 +95,13 @@ def fetch_files(urls: DataFrame, dest_dir: str, partitions: int | None = None,
 
 
 def scan_delimited(spark: SparkSession, root: str, headers: DataFrame,
-                   columns: list[str] | None = None, sep: str = ";") -> DataFrame:
+                   columns: list[str] | None = None) -> DataFrame:
     """Lines of the text files under ``root``, bound by header name.
 
     ``headers`` has ``source_file`` (the path relative to ``root``) and
-    ``header`` (the file's header line).  Each data line is split on
-    ``sep`` and paired with its file's header names; the header line itself
-    is dropped.  Returns ``source_file`` plus one string column per name in
+    ``header`` (the file's header line).  Each data line is split, quoted
+    fields whole, and paired with its file's header names; the header line
+    itself is dropped.  Returns ``source_file`` plus one string column per name in
     ``columns`` (default: every name seen in a header), NULL where a file
     lacks that column.  Empty fields are NULL.
     """
@@ -113,10 +114,9 @@ def scan_delimited(spark: SparkSession, root: str, headers: DataFrame,
     decoded = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
     text = text.withColumn("source_file", F.regexp_extract(decoded, re.escape(plain) + "/(.*)$", 1))
     # One row per file: broadcast while the file count is within bound.
-    hdr = small_side(headers.select("source_file", F.split("header", sep).alias("_names")))
-    rows = text.join(hdr, "source_file").where(F.col("line") != F.array_join("_names", sep))
-    values = F.split(F.col("line"), sep, -1)
-    rows = rows.select("source_file", "_names", values.alias("_f"))
+    hdr = small_side(headers.select("source_file", "header", F.split("header", ";").alias("_names")))
+    rows = text.join(hdr, "source_file").where("line <> header")
+    rows = rows.select("source_file", "_names", split_fields(F.col("line")).alias("_f"))
 
     def bound(name: str) -> Column:
         """The field under a name; NULL if the line is too short or the name is not there once."""
@@ -125,78 +125,6 @@ def scan_delimited(spark: SparkSession, root: str, headers: DataFrame,
         return F.when(once, F.nullif(F.get("_f", place), F.lit(""))).alias(name)
 
     if columns is None:
-        names = headers.select(F.explode(F.split("header", sep)).alias("n")).distinct()
+        names = headers.select(F.explode(F.split("header", ";")).alias("n")).distinct()
         columns = [r["n"] for r in names.collect()]
     return rows.select("source_file", *map(bound, columns))
-
-
-ARCHIVE_ROWS_SCHEMA = ("path string, member string, line_no bigint, header string, line string, "
-                       "error string")
-
-
-def _archive_batches(batch_rows: int):
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
-        from stockflow.sources.sevenzip import first_member, member_lines
-
-        cols = ["path", "member", "line_no", "header", "line", "error"]
-        for pdf in batches:
-            for path in pdf["path"]:
-                try:
-                    fsys, inner = pafs.FileSystem.from_uri(
-                        path if "://" in path else f"file://{os.path.abspath(path)}")
-                    size = fsys.get_file_info(inner).size
-                    with fsys.open_input_file(inner) as fh:
-                        member = first_member(fh, size)
-                        lines = member_lines(member)
-                        header = next(lines, None)
-                        out = []
-                        for n, line in enumerate(lines, start=1):
-                            out.append((path, member.name, n, header, line, None))
-                            if len(out) >= batch_rows:
-                                yield pd.DataFrame(out, columns=cols)
-                                out = []
-                        out.append((path, member.name, 0, header, None, None))
-                        yield pd.DataFrame(out, columns=cols)
-                except Exception as exc:  # reported as this archive's status
-                    yield pd.DataFrame([(path, None, None, None, None,
-                                         f"{type(exc).__name__}: {exc}")], columns=cols)
-    return scan
-
-
-def archive_rows(archives: DataFrame, partitions: int | None = None,
-                 batch_rows: int = 50_000) -> DataFrame:
-    """Raw rows of the first member of each archive in ``archives.path``.
-
-    One task decodes each archive in chunks and yields Arrow batches: data
-    lines (``line_no`` from 1), one end row per archive (``line_no`` 0,
-    no line) and, if decoding fails, one row with the error.  A failure part
-    way leaves earlier batches in the output; :func:`archive_lines` drops
-    every line of an archive that has an error row, so an archive adds all
-    of its lines or none.
-    """
-    spark = archives.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (archives.select("path").repartition(n, "path")
-            .mapInPandas(_archive_batches(batch_rows), ARCHIVE_ROWS_SCHEMA))
-
-
-def archive_status(rows: DataFrame) -> DataFrame:
-    """Per archive: first member name, data lines read and error (NULL if read whole)."""
-    return rows.groupBy("path").agg(
-        F.max("member").alias("member"),
-        F.count("line").cast("bigint").alias("lines"),
-        F.max("error").alias("error"))
-
-
-def archive_lines(rows: DataFrame, columns: list[str], sep: str = ";") -> DataFrame:
-    """Data lines of the archives read whole, bound by their member's header."""
-    failed = rows.where(F.col("error").isNotNull()).select("path").distinct()
-    ok = rows.where(F.col("line").isNotNull()).join(failed, "path", "left_anti")
-    names = F.split(F.col("header"), sep)
-    values = F.split(F.col("line"), sep, -1)
-    fields = F.map_from_arrays(
-        names, F.transform(F.slice(values, 1, F.size(names)), lambda v: F.nullif(v, F.lit(""))))
-    return ok.select("path", "line_no", fields.alias("_f")).select(
-        "path", "line_no", *map(bound, columns))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockflow.operators.stock import PANEL_COLUMNS
 from stockflow.plans import employment as E
 from stockflow.plans.pipeline import export_run
-from stockflow.sinks.export import export_workbooks, read_workbook
+from stockflow.sinks.export import export_workbooks, read_workbook, write_sorted
 
 
 def _frame(rows, cols):
@@ -44,8 +44,9 @@ def test_workbooks_split_and_keep_order(spark):
     out = tempfile.mkdtemp(prefix="split-")
     import datetime as dt
 
-    files = export_workbooks(df, out, 2023, dt.date(2026, 8, 20),
-                             [F.asc_nulls_last("year"), F.asc_nulls_last("v")],
+    write_sorted(df, f"{out}/parquet", [F.asc("v")])
+    assert len(glob.glob(f"{out}/parquet/year=2024/*.parquet")) <= 7
+    files = export_workbooks(spark, f"{out}/parquet", "year int, month int, v int", out, 2023, dt.date(2026, 8, 20),
                              ["year", "month", "v"], sheet_rows=4).collect()
     by_year = {}
     for f in files:
