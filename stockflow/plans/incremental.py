@@ -3,10 +3,10 @@
 Landings are applied in landing order (``landed_at``, then ``landing_id``)
 in batches.  Each batch reads only its own landings' lines (an ``IN`` filter
 on ``landing_id`` that reaches the Parquet scan), aggregates them per file
-and KEY, and merges them into a stored table: a usable landing replaces all
-stored rows of its file; a failed or bad-header landing changes nothing.
-Every batch writes a new version of the table and the ids of its landings, and
-then records its number.  A job stopped anywhere and restarted, with any batch
+and KEY, and adds them to a stored table.  Of each file, readers take the rows of
+the last usable landing that was applied, so a landing replaces earlier ones without
+a stored row being written again; a failed or bad-header landing changes nothing.
+Every batch writes its own sums and the ids of its landings, and then records its number.  A job stopped anywhere and restarted, with any batch
 size, applies exactly the landings that are not recorded yet, so new landings are
 never missed and each KEY is counted once.
 
@@ -90,37 +90,30 @@ class LandingIngest:
                 raise StoppedEarly(first + applied)
             batch = left[start:start + self.batch_size]
             done |= {landing["landing_id"] for landing in batch}
-            # The plan is in landing order, so the last usable landing of a file counts, also
-            # where an earlier one arrives in the log later.
-            newest = {landing["source_file"]: landing["landing_id"] for landing in plan
-                      if landing["usable"] and landing["landing_id"] in done}
-            self._apply(first + applied, batch, newest)
-        return self.current()
+            self._apply(first + applied, batch, self._in_use(plan, done))
+        return self.current(plan, done)
+
+    @staticmethod
+    def _in_use(plan: list[dict], done: set[int]) -> set[int]:
+        """The last usable landing of each file among those in ``done``.
+
+        The plan is in landing order, also where an earlier landing arrives in the log later.
+        """
+        return set({landing["source_file"]: landing["landing_id"] for landing in plan
+                    if landing["usable"] and landing["landing_id"] in done}.values())
 
     def applied(self) -> set[int]:
         """Ids of the landings that finished batches have applied."""
-        status = self.status.latest(before=self.last_batch() + 1)
+        status = self.status.rows(before=self.last_batch() + 1)
         return set() if status is None else {r["landing_id"] for r in status.select("landing_id").collect()}
 
-    def _apply(self, index: int, batch: list[dict], newest: dict[str, int]) -> None:
-        latest = {landing["source_file"]: landing["landing_id"] for landing in batch
-                  if newest.get(landing["source_file"]) == landing["landing_id"]}
-        prev = self.table.latest(before=index)
-        if latest:
-            new = self._aggregate(sorted(latest.values())).select(*STORED_COLUMNS)
-            files = self.spark.createDataFrame([(f,) for f in latest], "source_file string")
-            kept = prev.join(F.broadcast(files), "source_file", "left_anti") if prev is not None \
-                else None
-            merged = new if kept is None else kept.select(*STORED_COLUMNS).unionByName(new)
-        else:
-            merged = prev if prev is not None else self.spark.createDataFrame(
-                [], self._schema())
-        self.table.write(merged, index)
-        status = self.spark.createDataFrame(
+    def _apply(self, index: int, batch: list[dict], in_use: set[int]) -> None:
+        new = sorted({landing["landing_id"] for landing in batch} & in_use)
+        if new:
+            self.table.write(self._aggregate(new).select(*STORED_COLUMNS), index)
+        self.status.write(self.spark.createDataFrame(
             [(b["landing_id"], b["source_file"], b["status"], b["reason"], index) for b in batch],
-            "landing_id bigint, source_file string, status string, reason string, batch int")
-        prev_status = self.status.latest(before=index)
-        self.status.write(status if prev_status is None else prev_status.unionByName(status), index)
+            "landing_id bigint, source_file string, status string, reason string, batch int"), index)
         self.progress.write(self.spark.createDataFrame([(index,)], "batch int"), index)
 
     def _schema(self) -> str:
@@ -128,10 +121,13 @@ class LandingIngest:
                 "municipality int, education int, race int, sex int, movement string, "
                 "net bigint, wage decimal(18,2)")
 
-    def current(self) -> DataFrame:
-        last = self.last_batch()
-        table = self.table.latest(before=last + 1) if last >= 0 else None
-        return table if table is not None else self.spark.createDataFrame([], self._schema())
+    def current(self, plan: list[dict], done: set[int]) -> DataFrame:
+        """The stored sums of the landings in use."""
+        table = self.table.rows(before=self.last_batch() + 1)
+        if table is None:
+            return self.spark.createDataFrame([], self._schema())
+        used = self.spark.createDataFrame([(i,) for i in self._in_use(plan, done)], "landing_id bigint")
+        return table.join(F.broadcast(used), "landing_id", "left_semi")  # one row per landed file
 
 
 def feed_aggregate_upsert(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,

@@ -123,7 +123,7 @@ def watch_landings(spark: SparkSession, log_dir: str, out_dir: str, params: Para
         FeedMonth(), ALARM, "update", "eventTime", expected_feed_months(session, params).groupBy(*KEY))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, KEY, batch_id)
+        store.write(batch, batch_id)
 
     (alarms.writeStream.outputMode("update").foreachBatch(upsert)
      .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination())
@@ -139,5 +139,5 @@ def late_feed_alarm(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
     """
     out_dir = out_dir or work_dir(spark, "feed_alarms")
     write_in_order(read_table(spark, sf_dir, "landed_files"), f"{out_dir}/log", pieces)
-    alarms = watch_landings(spark, f"{out_dir}/log", out_dir, params).latest()
+    alarms = watch_landings(spark, f"{out_dir}/log", out_dir, params).newest(KEY)
     return alarms.drop("files") if alarms is not None else spark.createDataFrame([], ALARM).drop("files")

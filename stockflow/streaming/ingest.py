@@ -1,14 +1,12 @@
 """Structured Streaming versions of the ingest jobs.
 
-Movement lines are read as a file stream.  Each micro-batch keeps the lines
-in the file-month window, also of landings that the log does not name yet, types them, drops lines whose
-``(landing_id, line_no)`` was seen before (streaming de-duplication with
-checkpointed state), and updates running per-file sums per landing and KEY
-(streaming aggregation in update mode).  Updated sums are upserted into a
-versioned table.  Superseded landings stay in that table under their own
-``landing_id`` and are withdrawn when results are read, by keeping only the
-landing in use per file; so a late or re-landed file changes earlier months
-as soon as its lines arrive.
+Movement lines are read as a file stream.  Each micro-batch stores the lines in the file-month
+window by landing, typed and with only the fields that sums need, also of landings that the
+log does not name yet.  The landings that a batch touches are then summed again from their
+stored lines, each ``(landing_id, line_no)`` once, so repeated lines need no memory in the
+stream, and a batch writes only its own lines and the sums of its landings.  Results are read
+from the newest sums of each landing in use; so a late or re-landed file changes earlier
+months as soon as its lines arrive.
 
 The landing log is read as a stream too: a stateful operator keyed by file
 keeps that file's landings and re-emits their status whenever a new
@@ -53,35 +51,39 @@ def stream_source(spark: SparkSession, sf_dir: str, name: str, max_files: int =
 
 def run_aggregate_stream(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
                          out_dir: str | None = None, max_files: int = 1) -> VersionedTable:
-    """Stream movement lines into per-landing, per-KEY sums; returns the store."""
+    """Stream movement lines into per-landing, per-KEY sums; returns their store."""
     out_dir = out_dir or work_dir(spark, "feed_stream")
-    store = VersionedTable(spark, f"{out_dir}/aggregates")
+    lines, sums = VersionedTable(spark, f"{out_dir}/lines"), VersionedTable(spark, f"{out_dir}/aggregates")
     raw = stream_source(spark, sf_dir, "movements", max_files)
     raw = raw.where(F.col("file_month").between(params.first_month, params.last_month))
-    lines = type_lines(raw).dropDuplicates(["landing_id", "line_no"])
-    sums = lines.groupBy(*AGG_KEYS).agg(
-        F.coalesce(F.sum("net"), F.lit(0)).cast("bigint").alias("net"),
-        F.coalesce(F.sum("wage"), F.lit(0)).cast("decimal(18,2)").alias("wage"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, AGG_KEYS, batch_id)
-
-    query = (sums.writeStream.outputMode("update").foreachBatch(upsert)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lines.write(type_lines(batch).select("line_no", *AGG_KEYS, "net", "wage"), batch_id, ("landing_id",))
+        touched = [r["landing_id"] for r in  # landings of one batch, from the names of its folders
+                   lines.rows(versions=True).where(F.col("_version") == batch_id).select("landing_id").distinct().collect()]
+        if touched:
+            whole = lines.rows().where(F.col("landing_id").isin(touched)).distinct()
+            sums.write(whole.groupBy(*AGG_KEYS).agg(
+                F.coalesce(F.sum("net"), F.lit(0)).cast("bigint").alias("net"),
+                F.coalesce(F.sum("wage"), F.lit(0)).cast("decimal(18,2)").alias("wage")), batch_id)
+
+    query = (raw.writeStream.foreachBatch(store)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return store
+    return sums
 
 
 def current_aggregates(spark: SparkSession, sf_dir: str, store: VersionedTable,
                        params: Params = DEFAULT) -> DataFrame:
-    """Stored sums of the landings in use (superseded landings withdrawn)."""
-    aggs = store.latest()
+    """The newest stored sums of each landing in use."""
+    aggs = store.rows(versions=True)
     if aggs is None:
         return spark.createDataFrame([], AGG_SCHEMA)
     used = classify_landings(read_table(spark, sf_dir, "landed_files")).where(
         F.col("status") == USED).select("landing_id")
-    return aggs.join(small_side(used), "landing_id", "left_semi")
+    newest = aggs.groupBy("landing_id").agg(F.max("_version").alias("_version")).join(used, "landing_id")
+    return aggs.join(small_side(newest), ["landing_id", "_version"], "left_semi").drop("_version")
 
 
 def stream_monthly_flows(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
@@ -150,13 +152,13 @@ def stream_ingest_status(spark: SparkSession, sf_dir: str, out_dir: str | None =
         _file_status, STATUS_SCHEMA, "landings string", "update", GroupStateTimeout.NoTimeout)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, ["landing_id"], batch_id)
+        store.write(batch, batch_id)
 
     query = (statuses.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     counts = landing_line_counts(read_table(spark, sf_dir, "movements"))
-    return (store.latest().join(counts, "landing_id", "left")
+    return (store.newest(["landing_id"]).join(counts, "landing_id", "left")
             .select("landing_id", "source_file", "feed", "file_month", "status", "reason",
                     F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))

@@ -1,9 +1,13 @@
-"""A versioned Parquet table for micro-batch upserts.
+"""A versioned Parquet table for micro-batches.
 
-Each micro-batch writes a complete new version of the table into a folder of its own,
-``v=<batch id>-<attempt>``; readers take the latest committed version (one with Spark's
-``_SUCCESS`` marker).  A batch that runs again after a failure adds another attempt, and
-the newest finished one counts, so ``foreachBatch`` stays idempotent and nothing is deleted.
+Each micro-batch writes a version into a folder of its own, ``v=<batch id>-<attempt>``, and
+readers see committed ones only (those with Spark's ``_SUCCESS`` marker).  A batch that runs
+again after a failure adds another attempt, and the newest finished one counts, so
+``foreachBatch`` stays idempotent and nothing is deleted.
+
+A version may hold the whole table (:meth:`VersionedTable.latest`) or only what a batch
+changed (:meth:`VersionedTable.rows`, :meth:`VersionedTable.newest`), so that a batch never
+writes more than it brought.
 """
 
 from __future__ import annotations
@@ -46,31 +50,28 @@ class VersionedTable:
         vs = [v for v in done if before is None or v < before]
         return self.spark.read.parquet(f"{self.root}/{done[max(vs)]}") if vs else None
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.parquet(f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:12]}")
+    def write(self, df: DataFrame, version: int, partition_by: tuple[str, ...] = ()) -> None:
+        df.write.partitionBy(*partition_by).parquet(f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:12]}")
 
-    def upsert(self, batch: DataFrame, keys: list[str], version: int) -> None:
-        """New version = previous rows whose key is not in ``batch``, plus ``batch``.
+    def rows(self, before: int | None = None, versions: bool = False) -> DataFrame | None:
+        """The rows of all committed versions together, for tables that add rows with each version.
 
-        Keys compare NULL equal to NULL.  The batch is kept while it is used, since it is
-        read twice.
+        With ``versions``, ``_version`` says which one a row came with.
         """
-        batch = batch.persist()
-        try:
-            self._upsert(batch, keys, version)
-        finally:
-            batch.unpersist()
+        folders = [f"{self.root}/{name}" for v, name in self._committed().items() if before is None or v < before]
+        if not folders:
+            return None
+        # The folders are partitions of the table, so its column ``v`` tells them apart.
+        rows = self.spark.read.option("basePath", self.root).parquet(*folders)
+        if versions:
+            rows = rows.withColumn("_version", F.substring_index("v", "-", 1).cast("bigint"))
+        return rows.drop("v")
 
-    def _upsert(self, batch: DataFrame, keys: list[str], version: int) -> None:
-        prev = self.latest(before=version)
-        if prev is None:
-            self.write(batch, version)
-            return
-        b = batch.select(*keys).distinct().alias("_b")
-        p = prev.alias("_p")
-        cond = None
-        for k in keys:
-            e = F.col(f"_p.{k}").eqNullSafe(F.col(f"_b.{k}"))
-            cond = e if cond is None else cond & e
-        kept = p.join(b, cond, "left_anti").select(*[F.col(f"_p.{c}") for c in prev.columns])
-        self.write(kept.unionByName(batch.select(*prev.columns)), version)
+    def newest(self, keys: list[str]) -> DataFrame | None:
+        """The row that came last for each key, NULL keys included."""
+        rows = self.rows(versions=True)
+        if rows is None:
+            return None
+        values = [c for c in rows.columns if c not in (*keys, "_version")]
+        return (rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_version").alias("_row"))
+                .select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in rows.columns if c != "_version"]))

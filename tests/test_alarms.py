@@ -66,7 +66,7 @@ def test_alarms_after_restarts(spark, tmp_path):
     want = [{("exc", 0, None), ("fora", 1, None)}, {("exc", 0, None), ("fora", 1, 5), ("mov", 1, 6)}]
     for step, rows in enumerate(steps):
         write_in_order(spark.createDataFrame(rows, schema), str(tmp_path / "log"), 2)
-        alarms = watch_landings(spark, str(tmp_path / "log"), str(tmp_path), Params()).latest()
+        alarms = watch_landings(spark, str(tmp_path / "log"), str(tmp_path), Params()).newest(["feed", "file_month"])
         if step:
             got = {(r.feed, r.late_files, r.completed_at and r.completed_at.day) for r in alarms.collect()}
             assert got == want[step - 1] and alarms.where("file_month <> 202401").count() == 0

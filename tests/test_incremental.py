@@ -13,6 +13,7 @@ from stockflow.plans import employment as E
 from stockflow.plans import employment_sql as Q
 from stockflow.plans import incremental as I
 from stockflow.plans.employment import KEY
+from stockflow.streaming.store import VersionedTable
 
 
 def _same(a, b):
@@ -38,6 +39,14 @@ def test_restart_resumes_after_last_batch(spark, odd_dir):
     _same(got, E.feed_ingest(spark, odd_dir))
 
 
+def test_a_batch_writes_only_its_own_landings(spark, odd_dir):
+    store = tempfile.mkdtemp(prefix="own-rows-")
+    I.feed_aggregate_upsert(spark, odd_dir, store_dir=store, batch_size=20)
+    seen = VersionedTable(spark, f"{store}/aggregates").rows(versions=True).select("landing_id", "_version").distinct()
+    log = VersionedTable(spark, f"{store}/status").rows().select("landing_id", F.col("batch").alias("_version"))
+    assert seen.count() == seen.select("landing_id").distinct().count() and seen.exceptAll(log).count() == 0
+
+
 def test_panel_month_upsert_ends_at_full_panel(spark, small_dir):
     got = I.panel_month_upsert(spark, small_dir, months=[202403, 202412, 202507, 202606])
     _same(got, E.stock_panel_merged(spark, small_dir))
