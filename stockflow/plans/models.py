@@ -54,8 +54,8 @@ def separation_risk_model(spark: SparkSession, sf_dir: str, train_years=(2020, 2
         StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=imputed + encoded, outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5,
-                      seed=seed),
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=3,
+                      minInstancesPerNode=20, seed=seed),
     ]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(test).select(

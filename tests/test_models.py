@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import duck
+from conftest import data_dir, duck
 from stockflow.plans import models as M
 
 
@@ -88,3 +88,21 @@ def test_separation_model_counts(spark, small_dir):
                         FROM job_links WHERE ano = 2024""").fetchall()[0]
     assert (r["rows_scored"], r["positives"]) == (n, pos)
     assert 0.5 < r["auc"] <= 1.0
+
+
+def test_separation_model_ranks_well(spark):
+    assert M.separation_risk_model(spark, data_dir("sf0.01")).first()["auc"] >= 0.68
+
+
+def test_backtest_equals_errors_worked_out_alone(spark, small_dir):
+    series = M.municipality_net_series(spark, small_dir).toPandas()
+    cut = series.t.max() - 3
+    past = spark.createDataFrame(series[series.t <= cut])
+    ahead = M.weighted_forecast(past, 3).toPandas()
+    ahead["t"] = ahead.year * 12 + ahead.month - 1
+    both = ahead.merge(series[["municipality", "t", "net"]], "left", ["municipality", "t"]).fillna({"net": 0})
+    both["miss"] = (both.forecast_net - both.net).abs()
+    both["size"] = both.net.abs()
+    want = both.groupby("horizon")[["miss", "size"]].mean()
+    for r in M.forecast_backtest(spark, small_dir).collect():
+        assert abs(r["mae"] - want.miss[r["horizon"]]) < 1e-9 and abs(r["mae_zero"] - want["size"][r["horizon"]]) < 1e-9
