@@ -37,3 +37,15 @@ def test_stage_on_odd_rows(spark, docs, name, stage):
         assert 3 in ids and len(ids & {0, 1, 2}) == 1
     if name == "decontamination":
         assert ids == set(range(9))
+
+
+def test_language_mix(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    mix = corpus_pipeline.language_mix(spark, root).toPandas()
+    assert mix.groupby("step").share.sum().round(9).eq(1).all() and list(mix.stage.unique()) == [
+        "documents", *(name for name, _ in corpus_pipeline.STAGES)]
+    docs = spark.read.parquet(f"{root}/documents.parquet").toPandas()
+    sizes = docs.text.str.len().groupby(docs.lang).sum()
+    first = mix[mix.step == 0].set_index("lang")
+    assert all(abs(first.share[k] - v / sizes.sum()) < 1e-9 for k, v in sizes.items())
+    assert mix.groupby("step").documents.sum().is_monotonic_decreasing
