@@ -13,8 +13,9 @@ returns a DataFrame:
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.bag_minhash import near_duplicate_classes
@@ -62,11 +63,39 @@ STAGES = [("quality", quality), ("lines", lines), ("near_duplicates", near_dupli
           ("decontamination", decontamination), ("packing", packing)]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder, each written to shared storage and read again."""
+def stage_results(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """The documents of a folder, then what each stage makes of them, written to shared storage and read again."""
     docs = read_table(spark, sf_dir, "documents")
+    yield "documents", docs
     for name, stage in STAGES:
         path = work_dir(spark, f"corpus-{name}")
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the documents of a folder; returns the packed pieces."""
+    *_, (_, packed) = stage_results(spark, sf_dir)
+    return packed
+
+
+def language_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of text per language before and after each stage.
+
+    One row per stage (``step`` from 0 for the documents as they come) and language: its
+    documents and its share of all characters, or of all tokens once they are packed.  It shows
+    a stage that removes more of one language than of the others.
+    """
+    mix, before = None, None
+    for step, (name, docs) in enumerate(stage_results(spark, sf_dir)):
+        if "lang" in docs.columns:
+            size, before = F.length("text"), docs.select("doc_id", "lang")
+        else:
+            size, docs = F.col("length"), docs.join(before, "doc_id")
+        rows = docs.groupBy("lang").agg(F.count_distinct("doc_id").alias("documents"),
+                                        F.coalesce(F.sum(size), F.lit(0)).alias("size"))
+        rows = rows.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "lang", "documents",
+                           F.try_divide("size", F.sum("size").over(Window.partitionBy())).alias("share"))
+        mix = rows if mix is None else mix.unionByName(rows)
+    return mix
