@@ -28,6 +28,8 @@ SHINGLE = 5
 BANDS, ROWS = 24, 5
 #: Texts, and shingles in them, of one part of a bucket; and the columns of a table of common shingles.
 PART_TEXTS, PART_SHINGLES, COLUMNS = 256, 4_000_000, 4096
+#: Counters, as a power of two, that tell common shingles from rare ones.
+COUNTER_BITS = 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -233,42 +235,92 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return common
 
 
-def remaining_links(named: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of classes with similar texts, from all pairs of texts that share a bucket.
+def first_shingles(hashes: np.ndarray, seen: np.ndarray, threshold: float) -> np.ndarray:
+    """So many of a text's rarest shingles that every similar text has one of them among its own.
 
-    ``named`` has ``first``, its ``size`` and ``label``, and ``bucket``.  Buckets of up to
-    three texts are left out, as comparing them with two hubs covers all pairs.  A large
-    bucket is dealt into parts of bounded size, and each pair of parts is one group of
-    work; only parts of the bucket's largest class are not compared with each other.
+    Two sets whose similarity is the threshold ``t`` share at least ``t * n`` of the ``n`` members of
+    either, so the first ``n - t * n`` and one more of each, in any fixed order, have one in common.
+    """
+    kept = len(hashes) - int(np.ceil(threshold * len(hashes) - 1e-9)) + 1
+    common = seen[(hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
+    return hashes[np.lexsort((hashes, common))[:kept]]
+
+
+def possible_partners(texts: DataFrame, threshold: float) -> DataFrame:
+    """``first`` of the ``texts`` (first, label, hashes) that can be similar to one of another label.
+
+    Only texts that share one of their rarest shingles can be.  Texts that have nothing but common
+    passages with each other drop out here, without being compared.  Shingles are counted by the first
+    bits of their hashes: a rare one that looks common costs time, never a link.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for hashes in batch.column(0):
+                places = np.frombuffer(hashes.as_buffer(), np.uint64) >> np.uint64(64 - COUNTER_BITS)
+                total += np.bincount(places.astype(np.int64), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["place", "n"])
+
+    seen = np.zeros(1 << COUNTER_BITS, np.int64)
+    for row in (texts.select("hashes").mapInArrow(count, "place bigint, n bigint")
+                .groupBy("place").agg(F.sum("n").alias("n")).collect()):  # one row per counter at most
+        seen[row.place] = row.n
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = [first_shingles(np.frombuffer(x.as_buffer(), np.uint64), seen, threshold).view(np.int64)
+                    for x in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rare, pa.list_(pa.int64()))],
+                                             names=["first", "label", "rare"])
+
+    kind = texts.schema["first"].dataType.simpleString()
+    rare = persist(texts.sparkSession, texts.select("first", "label", "hashes").mapInArrow(
+        choose, f"first {kind}, label {kind}, rare array<bigint>"), "rare-shingles")
+    rare = rare.select("first", "label", F.explode("rare").alias("shingle"))
+    shared = (rare.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+              .where("low < high"))
+    return rare.join(shared, "shingle", "left_semi").select("first").distinct()
+
+
+def crowded_buckets(named: DataFrame, over: int) -> DataFrame:
+    """Buckets of several classes and over so many texts, with the number of parts that each is dealt into.
+
+    ``mains`` parts hold the bucket's largest class ``main``, and ``others`` parts the rest; a bucket
+    that fits into one part has no ``main``.
     """
-    spark = docs.sparkSession
-    named = persist(spark, named, "labelled-buckets")
     rank = F.struct("n", "label")
     sizes = named.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
     totals = sizes.groupBy("bucket").agg(
         F.count("*").alias("classes"), F.sum("n").alias("n"), F.sum("size").alias("size"),
         F.max_by("label", rank).alias("main"), F.max("n").alias("main_n"),
-        F.max_by("size", rank).alias("main_size")).where("classes > 1 AND n > 3")
+        F.max_by("size", rank).alias("main_size")).where(f"classes > 1 AND n > {over}")
 
     def parts(n: Column, size: Column) -> Column:
         return F.ceil(F.greatest(n / PART_TEXTS, size / PART_SHINGLES))
 
     one = parts(F.col("n"), F.col("size")) == 1
-    crowded = persist(spark, totals.select(
+    return persist(named.sparkSession, totals.select(
         "bucket", F.when(~one, F.col("main")).alias("main"),
         F.when(one, 1).otherwise(parts(F.col("n") - F.col("main_n"), F.col("size") - F.col("main_size")))
         .alias("others"),
         F.when(one, 0).otherwise(parts(F.col("main_n"), F.col("main_size"))).alias("mains")), "crowded-buckets")
-    place = F.xxhash64("first", "bucket")
-    rows = (named.join(broadcast_if_small(crowded), "bucket")
-            .withColumn("part", F.when(F.col("label") == F.col("main"), F.col("others") + F.pmod(place, "mains"))
-                        .otherwise(F.pmod(place, "others")))
-            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.when(
-                F.col("part") < F.col("others"), F.col("others") + F.col("mains")).otherwise(F.col("others")) - 1)))
-            .select("first", "label", "bucket", "part", F.least("part", "with").alias("low"),
-                    F.greatest("part", "with").alias("high")))
-    rows = persist(spark, rows, "bucket-parts")
-    ids = persist(spark, rows.select(F.col("first").alias("doc_id")).distinct(), "candidate-ids")
+
+
+def remaining_links(named: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of classes with similar texts, from all pairs of texts that share a bucket.
+
+    ``named`` has ``first``, its ``size`` and ``label``, and ``bucket``.  Buckets of up to
+    three texts are left out, as comparing them with two hubs covers all pairs.  A large
+    bucket first loses the texts that can have no partner (see :func:`possible_partners`).
+    What stays is dealt into parts of bounded size, and each pair of parts is one group of
+    work; only parts of the bucket's largest class are not compared with each other.
+    """
+    spark = docs.sparkSession
+    named = persist(spark, named, "labelled-buckets")
+    crowded = crowded_buckets(named, over=3)
+    ids = persist(spark, named.join(broadcast_if_small(crowded), "bucket", "left_semi")
+                  .select(F.col("first").alias("doc_id")).distinct(), "candidate-ids")
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every occurrence of a shingle gets its own hash, so that common counts are common hashes."""
@@ -282,6 +334,29 @@ def remaining_links(named: DataFrame, docs: DataFrame, threshold: float) -> Data
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.binary())],
                                              names=["first", "hashes"])
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    bags = persist(spark, docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id").mapInArrow(
+        number, f"first {kind}, hashes binary"), "shingle-bags")
+
+    large, other = (crowded.where(f"others + mains {size} 1").select("bucket") for size in (">", "="))
+    if not large.isEmpty():
+        inside = named.join(broadcast_if_small(large), "bucket")
+        partners = persist(spark, possible_partners(
+            inside.select("first", "label").distinct().join(bags, "first"), threshold), "possible-partners")
+        named = persist(spark, named.join(broadcast_if_small(other), "bucket", "left_semi").unionByName(
+            inside.join(broadcast_if_small(partners), "first", "left_semi")), "labelled-buckets")
+        crowded = crowded_buckets(named, over=1)
+
+    place = F.xxhash64("first", "bucket")
+    rows = (named.join(broadcast_if_small(crowded), "bucket")
+            .withColumn("part", F.when(F.col("label") == F.col("main"), F.col("others") + F.pmod(place, "mains"))
+                        .otherwise(F.pmod(place, "others")))
+            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.when(
+                F.col("part") < F.col("others"), F.col("others") + F.col("mains")).otherwise(F.col("others")) - 1)))
+            .select("first", "label", "bucket", "part", F.least("part", "with").alias("low"),
+                    F.greatest("part", "with").alias("high")))
+    rows = persist(spark, rows, "bucket-parts")
+
     def compare(group: pa.Table) -> pa.Table:
         labels = group["label"].combine_chunks()
         codes = labels.dictionary_encode().indices.to_numpy()
@@ -299,9 +374,6 @@ def remaining_links(named: DataFrame, docs: DataFrame, threshold: float) -> Data
             pairs = firsts[np.unique(np.sort(np.stack((codes[left[i]], codes[right[j]]), 1), 1), axis=0)]
         return pa.table({"a": labels.take(pa.array(pairs[:, 0])), "b": labels.take(pa.array(pairs[:, 1]))})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    bags = persist(spark, docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id").mapInArrow(
-        number, f"first {kind}, hashes binary"), "shingle-bags")
     return (rows.join(bags, "first").groupBy("bucket", "low", "high")
             .applyInArrow(compare, f"a {kind}, b {kind}").distinct())
 
