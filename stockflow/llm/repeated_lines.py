@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from stockflow.llm.words import PLACES, mix
-from stockflow.storage import broadcast_if_small, persist, read_table
+from stockflow.storage import persist, read_table
 
 LINES = "doc_id {kind}, line_no array<int>, hashes array<bigint>, words array<int>"
 
@@ -146,7 +146,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 8, count: str = "re
         F.collect_set(F.struct("first", "past")).alias("_runs"))
     cuts = persist(spark, runs.join(lines.select("doc_id", "line_no"), "doc_id")
                    .select("doc_id", "_runs", "line_no"), "line-cuts")
-    cuts = broadcast_if_small(cuts)
+    cuts = cuts.hint("merge")  # they grow with the texts, and their files tell little of their size in memory
     names = docs.columns
     joined = docs.join(cuts.select("doc_id", "_runs", F.col("line_no").alias("_line_no")),
                        "doc_id", "left").select(*names, "_runs", "_line_no")
