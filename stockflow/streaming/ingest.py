@@ -16,6 +16,7 @@ landing of the file arrives, so an older landing turns ``superseded``.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -57,13 +58,20 @@ def run_aggregate_stream(spark: SparkSession, sf_dir: str, params: Params = DEFA
     raw = stream_source(spark, sf_dir, "movements", max_files)
     raw = raw.where(F.col("file_month").between(params.first_month, params.last_month))
 
+    folders = defaultdict(set)  # where the lines of each landing are stored
+    for landing, folder in lines.partitions():
+        folders[landing].add(folder)
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        lines.write(type_lines(batch).select("line_no", *AGG_KEYS, "net", "wage"), batch_id, ("landing_id",))
-        touched = [r["landing_id"] for r in  # landings of one batch, from the names of its folders
-                   lines.rows(versions=True).where(F.col("_version") == batch_id).select("landing_id").distinct().collect()]
+        typed = type_lines(batch).select("line_no", *AGG_KEYS, "net", "wage")
+        lines.write(typed, batch_id, ("landing_id",))
+        touched = lines.partitions(batch_id)  # none if no line of the batch is in the window
+        for landing, folder in touched:
+            folders[landing].add(folder)
         if touched:
-            whole = lines.rows().where(F.col("landing_id").isin(touched)).distinct()
-            sums.write(whole.groupBy(*AGG_KEYS).agg(
+            stored = spark.read.schema(typed.schema).option("basePath", lines.root).parquet(
+                *(folder for landing, _ in touched for folder in sorted(folders[landing]))).select(typed.columns)
+            sums.write(stored.distinct().groupBy(*AGG_KEYS).agg(
                 F.coalesce(F.sum("net"), F.lit(0)).cast("bigint").alias("net"),
                 F.coalesce(F.sum("wage"), F.lit(0)).cast("decimal(18,2)").alias("wage")), batch_id)
 

@@ -28,13 +28,14 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
-    def _committed(self) -> dict[int, str]:
-        """The folder of each finished version."""
+    def _committed(self, only: int | None = None) -> dict[int, str]:
+        """The folder of each finished version, or of ``only`` one."""
         fs, root, jvm = self._fs()
         if not fs.exists(root):
             return {}
         found = []
-        for st in fs.listStatus(root):
+        names = "v=*" if only is None else f"v={only:012d}-*"
+        for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, names)):
             name = st.getPath().getName()
             marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
             if name.startswith("v=") and fs.exists(marker):
@@ -53,6 +54,14 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int, partition_by: tuple[str, ...] = ()) -> None:
         df.write.partitionBy(*partition_by).parquet(f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:12]}")
 
+    def partitions(self, version: int | None = None) -> list[tuple[str, str]]:
+        """Value and folder of each partition that a version wrote, or that all committed ones did."""
+        fs, root, jvm = self._fs()
+        done = self._committed(version)
+        return [(st.getPath().getName().split("=", 1)[1], f"{self.root}/{name}/{st.getPath().getName()}")
+                for name in done.values() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(root, name))
+                if st.isDirectory()]
+
     def rows(self, before: int | None = None, versions: bool = False) -> DataFrame | None:
         """The rows of all committed versions together, for tables that add rows with each version.
 

@@ -37,3 +37,18 @@ def test_stream_jobs_equal_batch(spark, small_dir):
     _same(S.stream_monthly_flows(spark, src, max_files=1), E.monthly_flows(spark, src))
     _same(S.stream_late_corrections(spark, src, max_files=2), E.reconcile_feeds(spark, src))
     _same(S.stream_ingest_status(spark, src), E.ingest_status(spark, src))
+
+
+def _with_early_file(spark, src: str) -> str:
+    """The tables with the movements of 2023, which no result counts, in a first file of their own."""
+    dst = tempfile.mkdtemp(prefix="stream-early-")
+    spark.read.parquet(f"{src}/landed_files.parquet").write.parquet(f"{dst}/landed_files.parquet")
+    lines = spark.read.parquet(f"{src}/movements.parquet").coalesce(1)
+    for part in ("file_month < 202401", "file_month >= 202401"):
+        lines.where(part).write.mode("append").parquet(f"{dst}/movements.parquet")
+    return dst
+
+
+def test_late_corrections_after_a_batch_outside_the_window(spark, small_dir):
+    src = _with_early_file(spark, small_dir)
+    _same(S.stream_late_corrections(spark, src), E.reconcile_feeds(spark, src))
