@@ -52,3 +52,8 @@ def _with_early_file(spark, src: str) -> str:
 def test_late_corrections_after_a_batch_outside_the_window(spark, small_dir):
     src = _with_early_file(spark, small_dir)
     _same(S.stream_late_corrections(spark, src), E.reconcile_feeds(spark, src))
+
+
+def test_monthly_flows_after_a_batch_outside_the_window(spark, small_dir):
+    src = _with_early_file(spark, small_dir)
+    _same(S.stream_monthly_flows(spark, src), E.monthly_flows(spark, src))
