@@ -54,3 +54,11 @@ def test_reconcile_laws(spark, rows):
         per_key[(r[0], r[2])] += 1
     if all(v == 1 for v in per_key.values()):
         assert fanout_sums == want
+
+
+def test_fanout_rows_broadcast_no_file_sums(spark):
+    cell = (202401, 330010, 7, 1, None, "Admitido")
+    pairs = rec.reconcile_fanout_rows(rec.FeedTotals(_frame(spark, [
+        (feed, f"f{i}", cell, i + 1) for feed, files in (("mov", 2), ("fora", 3), ("exc", 1)) for i in range(files)])))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["net"] for r in pairs.collect()) == sorted(m + f - 1 for m in (1, 2) for f in (1, 2, 3))
