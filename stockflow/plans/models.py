@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,24 +40,29 @@ def _separation_features(job_links: DataFrame) -> DataFrame:
         F.coalesce(label, F.lit(False)).cast("double").alias("label"))
 
 
+def risk_features(train: DataFrame) -> tuple[list, int]:
+    """Stages that give ``features``, one value for each feature, and the most codes that one has.
+
+    The trees split the codes themselves, so a training row does not grow with their number.
+    """
+    imputed = [f"{c}_f" for c in NUMERIC_FEATURES]
+    indexed = [f"{c}_i" for c in CATEGORICAL_FEATURES]
+    codes = StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=indexed, handleInvalid="keep").fit(train)
+    most = max(len(labels) for labels in codes.labelsArray) + 1  # and one for unseen codes
+    return [Imputer(inputCols=NUMERIC_FEATURES, outputCols=imputed, strategy="median"), codes,
+            VectorAssembler(inputCols=imputed + indexed, outputCol="features")], most
+
+
 def separation_risk_model(spark: SparkSession, sf_dir: str, train_years=(2020, 2023),
                           score_year: int = 2024, seed: int = 7) -> DataFrame:
     """Rows scored, positives and exact ROC AUC of the latest year's scores."""
     data = _separation_features(read_table(spark, sf_dir, "job_links"))
     train = data.where(F.col("ano").between(*train_years))
     test = data.where(F.col("ano") == score_year)
-    imputed = [f"{c}_f" for c in NUMERIC_FEATURES]
-    indexed = [f"{c}_i" for c in CATEGORICAL_FEATURES]
-    encoded = [f"{c}_v" for c in CATEGORICAL_FEATURES]
-    stages = [
-        Imputer(inputCols=NUMERIC_FEATURES, outputCols=imputed, strategy="median"),
-        StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=imputed + encoded, outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=3,
-                      minInstancesPerNode=20, seed=seed),
-    ]
-    model = Pipeline(stages=stages).fit(train)
+    stages, most = risk_features(train)
+    trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=3,
+                          maxBins=max(32, most), minInstancesPerNode=20, seed=seed)
+    model = Pipeline(stages=[*stages, trees]).fit(train)
     scored = model.transform(test).select(
         "label", vector_to_array("probability")[1].alias("score"))
     # numBins=0: exact curve over distinct scores (ties count half).

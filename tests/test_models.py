@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from conftest import data_dir, duck
@@ -34,6 +35,19 @@ def test_forecast_matches_brute_force(spark):
             assert abs(got[(muni, h)] - (intercept + slope * tt + effect)) < 1e-9
 
 
+def test_risk_features_hold_one_value_each(spark):
+    # Made-up links: 40 sections and 40 occupation groups must not widen a row.
+    rows = [("SP", "1", "7", "1", "2", f"{i + 10}00000", f"{i + 20}0000", 0, 12.0, 30, 44, 1500.0, i % 2, 2020) for i in range(40)]
+    links = spark.createDataFrame(rows, "sigla_uf string, tipo_vinculo string, grau_instrucao_apos_2005 string, sexo string, "
+                                        "raca_cor string, cnae_2_subclasse string, cbo_2002 string, mes_admissao int, "
+                                        "tempo_emprego double, idade int, quantidade_horas_contratadas int, "
+                                        "valor_remuneracao_media double, mes_desligamento int, ano int")
+    data = M._separation_features(links)
+    stages, most = M.risk_features(data)
+    sizes = {len(r["features"]) for r in Pipeline(stages=stages).fit(data).transform(data).collect()}
+    assert sizes == {len(M.NUMERIC_FEATURES) + len(M.CATEGORICAL_FEATURES)} and most == 41
+
+
 def test_ipf_matches_margins():
     table = [("a", 1, 2.0), ("a", 3, 1.0), ("b", 1, 1.0), ("b", 3, 4.0)]
     f = M.ipf_factors(table, {"a": 5.0, "b": 5.0}, {1: 4.0, 3: 6.0})
