@@ -47,3 +47,12 @@ def test_larger_tables_are_compared_in_more_parts(spark, lines_dir, monkeypatch)
     lines = _lines(spark, lines_dir)
     assert lines.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
     assert lines.count() == 20 * FILES
+
+
+def test_lines_cross_the_network_once_before_their_sums(spark, lines_dir):
+    sums = _lines(spark, lines_dir, deal_by=["landing_id", "municipality"]).groupBy(
+        "landing_id", "municipality", "movement").agg(F.sum("net").alias("net"))
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "municipality" in line]
+    assert len(shuffles) == 1 and "REPARTITION_BY_NUM" in shuffles[0]
+    assert {(r["movement"], r["net"]) for r in sums.collect()} == {("Admitido", 14), ("Demitido", -6)}
