@@ -1,7 +1,8 @@
 """Incremental maintenance: landing-ordered upserts and a month-by-month panel.
 
 Landings are applied in landing order (``landed_at``, then ``landing_id``)
-in batches.  Each batch reads only its own landings' lines (an ``IN`` filter
+in batches, by default of a size that grows with the log, since each batch looks for its
+lines in the whole table.  Each batch reads only its own landings' lines (an ``IN`` filter
 on ``landing_id`` that reaches the Parquet scan), aggregates them per file
 and KEY, and adds them to a stored table.  Of each file, readers take the rows of
 the last usable landing that was applied, so a landing replaces earlier ones without
@@ -31,6 +32,8 @@ from stockflow.storage import read_table, work_dir
 from stockflow.streaming.store import VersionedTable
 
 KEY = rec.KEY
+#: Landings of a batch, at least, and batches of a run, at most, if no batch size is given.
+LEAST_LANDINGS, MOST_BATCHES = 16, 16
 STORED_COLUMNS = ["feed", "source_file", "landing_id", *KEY, "net", "wage"]
 
 
@@ -56,7 +59,7 @@ class LandingIngest:
     """Stored per-file aggregates maintained landing batch by landing batch."""
 
     def __init__(self, spark: SparkSession, sf_dir: str, store_dir: str,
-                 params: Params = DEFAULT, batch_size: int = 16):
+                 params: Params = DEFAULT, batch_size: int | None = None):
         self.spark, self.sf_dir, self.params = spark, sf_dir, params
         self.batch_size = batch_size
         self.table = VersionedTable(spark, f"{store_dir}/aggregates")
@@ -74,7 +77,9 @@ class LandingIngest:
             read_table(self.spark, self.sf_dir, "landed_files")
             .where(F.col("landing_id").isin(landing_ids)),
             self.params.first_month, self.params.last_month,
-            where=F.col("state") == self.params.state)
+            where=F.col("state") == self.params.state, few=True,
+            columns=["feed", "source_file", *KEY, "net", "wage"],
+            deal_by=["landing_id", *(k for k in KEY if k != "movement")])
         return (lines.groupBy("feed", "source_file", "landing_id", *KEY)
                 .agg(F.coalesce(F.sum("net"), F.lit(0)).cast("bigint").alias("net"),
                      F.coalesce(F.sum("wage"), F.lit(0)).cast("decimal(18,2)").alias("wage")))
@@ -85,10 +90,11 @@ class LandingIngest:
         done = self.applied()
         left = [landing for landing in plan if landing["landing_id"] not in done]
         first = self.last_batch() + 1
-        for applied, start in enumerate(range(0, len(left), self.batch_size)):
+        size = self.batch_size or max(LEAST_LANDINGS, -(-len(left) // MOST_BATCHES))
+        for applied, start in enumerate(range(0, len(left), size)):
             if stop_after is not None and applied >= stop_after:
                 raise StoppedEarly(first + applied)
-            batch = left[start:start + self.batch_size]
+            batch = left[start:start + size]
             done |= {landing["landing_id"] for landing in batch}
             self._apply(first + applied, batch, self._in_use(plan, done))
         return self.current(plan, done)
@@ -139,7 +145,7 @@ def feed_aggregate_upsert(spark: SparkSession, sf_dir: str, params: Params = DEF
 
 
 def ingest_restart(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
-                   store_dir: str | None = None, batch_size: int = 16,
+                   store_dir: str | None = None, batch_size: int | None = None,
                    stop_after: int | None = None) -> DataFrame:
     """Restartable landing-ordered ingest; rerun with the same folder to resume."""
     store_dir = store_dir or work_dir(spark, "ingest_restart")

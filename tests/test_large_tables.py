@@ -56,3 +56,13 @@ def test_lines_cross_the_network_once_before_their_sums(spark, lines_dir):
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "municipality" in line]
     assert len(shuffles) == 1 and "REPARTITION_BY_NUM" in shuffles[0]
     assert {(r["movement"], r["net"]) for r in sums.collect()} == {("Admitido", 14), ("Demitido", -6)}
+
+
+def test_batches_of_a_run_do_not_grow_with_the_log(spark, lines_dir, monkeypatch):
+    monkeypatch.setattr(I, "LEAST_LANDINGS", 1)
+    monkeypatch.setattr(I, "MOST_BATCHES", 3)
+    job = I.LandingIngest(spark, lines_dir, tempfile.mkdtemp(prefix="few-batches-"))
+    got = job.run().select("source_file", "movement", "net")
+    assert job.progress.versions() == [0, 1, 2]
+    want = E.feed_ingest(spark, lines_dir).select("source_file", "movement", "net")
+    assert got.count() == 2 * FILES and got.exceptAll(want).isEmpty()
