@@ -137,7 +137,7 @@ class LandingIngest:
 
 
 def feed_aggregate_upsert(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
-                          store_dir: str | None = None, batch_size: int = 16) -> DataFrame:
+                          store_dir: str | None = None, batch_size: int | None = None) -> DataFrame:
     """Per-file aggregates kept by merging each landing in landing order."""
     store_dir = store_dir or work_dir(spark, "feed_upsert")
     return LandingIngest(spark, sf_dir, store_dir, params, batch_size).run().select(
