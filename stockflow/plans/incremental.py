@@ -28,7 +28,7 @@ from stockflow.params import DEFAULT, Params
 from stockflow.plans import employment as E
 from stockflow.sources.landings import BAD_HEADER, FAILED, missing_names
 from stockflow.sources.movements import typed_lines
-from stockflow.storage import read_table, work_dir
+from stockflow.storage import persist, read_table, work_dir
 from stockflow.streaming.store import VersionedTable
 
 KEY = rec.KEY
@@ -156,8 +156,8 @@ def ingest_restart(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
 # ------------------------------------------------------------ panel by month
 
 def panel_from_aggregates(aggs: DataFrame, baseline: DataFrame, params: Params) -> DataFrame:
-    """The job-stock panel from per-file sums (``feed``, KEY, ``net``, ``wage``)."""
-    totals = rec.FeedTotals(aggs.select("feed", "source_file", *KEY, "net", "wage"))
+    """The job-stock panel from sums of any sets of files (``feed``, KEY, ``net``, ``wage``)."""
+    totals = rec.FeedTotals(aggs.select("feed", *KEY, "net", "wage"))
     flows = flow_ops.flows_from_cells(totals.cell_flows("merge", where=flow_ops.kept_education()))
     rows = stock_ops.panel(flows, baseline, params.census_year)
     return rows.where(F.col("year").isNull() | (F.col("year") >= params.first_report_year))
@@ -198,13 +198,16 @@ def panel_month_upsert(spark: SparkSession, sf_dir: str, params: Params = DEFAUL
     After month m the stored panel equals the panel of all landings of file
     months up to m: rows whose values changed are updated, new rows
     inserted and rows gone deleted (one full outer join per month); the
-    counts of each kind are logged per month under ``changes``.
+    counts of each kind are logged per month under ``changes``.  The sums of a month's files
+    are added up once, before the first month, and every later month reads the few rows left.
     """
     root = store_dir or work_dir(spark, "panel_upsert")
     store = VersionedTable(spark, f"{root}/panel")
     log = VersionedTable(spark, f"{root}/changes")
     aggs = E.file_aggregates(spark, sf_dir, params).where(F.col("state") == params.state)
-    baseline = E.census_baseline(spark, sf_dir, params)
+    aggs = persist(spark, aggs.groupBy("file_month", "feed", *KEY).agg(
+        F.sum("net").alias("net"), F.sum("wage").alias("wage")), "month_aggregates")
+    baseline = persist(spark, E.census_baseline(spark, sf_dir, params), "opening_stock")
     keys = ["year", "month", *stock_ops.CELL]
     month_list = months or [m for m in _months(params.first_month, params.last_month)]
     for step, month in enumerate(month_list):

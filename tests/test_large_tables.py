@@ -66,3 +66,12 @@ def test_batches_of_a_run_do_not_grow_with_the_log(spark, lines_dir, monkeypatch
     assert job.progress.versions() == [0, 1, 2]
     want = E.feed_ingest(spark, lines_dir).select("source_file", "movement", "net")
     assert got.count() == 2 * FILES and got.exceptAll(want).isEmpty()
+
+
+def test_months_are_added_up_before_the_panel_is_kept(spark, lines_dir, monkeypatch):
+    read, panel = [], I.panel_from_aggregates
+    monkeypatch.setattr(I, "panel_from_aggregates", lambda sums, *rest: read.append(sums.count()) or panel(sums, *rest))
+    got = I.panel_month_upsert(spark, lines_dir, months=[202401, 202403])
+    assert read == [2, 6]  # a row for hires and one for separations in each month, not in each file
+    want = E.stock_panel_merged(spark, lines_dir)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
