@@ -114,17 +114,20 @@ def scan_delimited(spark: SparkSession, root: str, headers: DataFrame,
     decoded = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
     text = text.withColumn("source_file", F.regexp_extract(decoded, re.escape(plain) + "/(.*)$", 1))
     # One row per file: broadcast while the file count is within bound.
-    hdr = small_side(headers.select("source_file", "header", F.split("header", ";").alias("_names")))
-    rows = text.join(hdr, "source_file").where("line <> header")
-    rows = rows.select("source_file", "_names", split_fields(F.col("line")).alias("_f"))
-
-    def bound(name: str) -> Column:
-        """The field under a name; NULL if the line is too short or the name is not there once."""
-        once = F.size(F.filter("_names", lambda n: n == name)) == 1
-        place = F.array_position("_names", F.lit(name)).cast("int") - 1
-        return F.when(once, F.nullif(F.get("_f", place), F.lit(""))).alias(name)
-
     if columns is None:
         names = headers.select(F.explode(F.split("header", ";")).alias("n")).distinct()
         columns = [r["n"] for r in names.collect()]
-    return rows.select("source_file", *map(bound, columns))
+
+    def place(name: str) -> Column:
+        """Where a header has a name; -1 if it is not there once."""
+        names = F.split("header", ";")
+        once = F.size(F.filter(names, lambda n: n == name)) == 1
+        return F.when(once, F.array_position(names, F.lit(name)).cast("int") - 1).otherwise(-1)
+
+    places = F.array(*map(place, columns)).alias("_places")
+    hdr = small_side(headers.select("source_file", "header", places))
+    rows = text.join(hdr, "source_file").where("line <> header")
+    rows = rows.select("source_file", "_places", split_fields(F.col("line")).alias("_f"))
+    # A place of -1 or past the end of a short line gives NULL.
+    return rows.select("source_file", *(F.nullif(F.get("_f", F.get("_places", F.lit(i))), F.lit("")).alias(name)
+                                        for i, name in enumerate(columns)))

@@ -28,9 +28,10 @@ def split_fields(line: Column) -> Column:
     """The fields of one line; quotes around a field are dropped."""
     found = F.regexp_extract_all(F.concat(F.lit(";"), line),
                                  F.lit(r';(?:"[^"]*(?:"[^;]*|$)|[^;]*)'), F.lit(0))
-    return F.transform(found, lambda m: F.when(
+    fields = F.transform(found, lambda m: F.when(
         m.startswith(';"'), F.regexp_extract(m, ';"([^"]*)', 1)).otherwise(
         F.substring(m, F.lit(2), F.length(m))))
+    return F.when(F.contains(line, F.lit('"')), fields).otherwise(F.split(line, ";"))
 
 
 def _count(names: Column, name: Column) -> Column:
