@@ -35,15 +35,23 @@ from stockflow.storage import read_table, small_side, table_path, work_dir
 from stockflow.streaming.store import VersionedTable
 
 KEY = rec.KEY
+#: Batches in which a stream reads the files of a table, at most, if no batch size is given.
+MOST_BATCHES = 16
 AGG_KEYS = ["feed", "source_file", "landing_id", "state", *KEY]
 AGG_SCHEMA = ("feed string, source_file string, landing_id bigint, state int, period int, "
               "municipality int, education int, race int, sex int, movement string, "
               "net bigint, wage decimal(18,2)")
 
 
-def stream_source(spark: SparkSession, sf_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A file stream over one input table (a Parquet file or folder of files)."""
-    schema = read_table(spark, sf_dir, name).schema
+def stream_source(spark: SparkSession, sf_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A file stream over one input table (a Parquet file or folder of files).
+
+    A batch takes ``max_files`` files.  Without it, all files fit in ``MOST_BATCHES`` batches,
+    since each batch has a fixed cost however little it brings.
+    """
+    table = read_table(spark, sf_dir, name)
+    schema = table.schema
+    max_files = max_files or max(1, -(-len(table.inputFiles()) // MOST_BATCHES))
     path = table_path(sf_dir, name)
     # A glob lets the same call stream a single file or a folder of files.
     glob = f"{path[:-1]}[{path[-1]}]"
@@ -51,7 +59,7 @@ def stream_source(spark: SparkSession, sf_dir: str, name: str, max_files: int =
 
 
 def run_aggregate_stream(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
-                         out_dir: str | None = None, max_files: int = 1) -> VersionedTable:
+                         out_dir: str | None = None, max_files: int | None = None) -> VersionedTable:
     """Stream movement lines into per-landing, per-KEY sums; returns their store."""
     out_dir = out_dir or work_dir(spark, "feed_stream")
     lines, sums = VersionedTable(spark, f"{out_dir}/lines"), VersionedTable(spark, f"{out_dir}/aggregates")
@@ -95,7 +103,7 @@ def current_aggregates(spark: SparkSession, sf_dir: str, store: VersionedTable,
 
 
 def stream_monthly_flows(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
-                         out_dir: str | None = None, max_files: int = 1) -> DataFrame:
+                         out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Monthly flows per cell kept current from a stream of movement lines."""
     store = run_aggregate_stream(spark, sf_dir, params, out_dir, max_files)
     aggs = current_aggregates(spark, sf_dir, store, params).where(
@@ -105,7 +113,7 @@ def stream_monthly_flows(spark: SparkSession, sf_dir: str, params: Params = DEFA
 
 
 def stream_late_corrections(spark: SparkSession, sf_dir: str, params: Params = DEFAULT,
-                            out_dir: str | None = None, max_files: int = 1) -> DataFrame:
+                            out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """The reconciled KEY table kept current as late and cancelled lines stream in."""
     store = run_aggregate_stream(spark, sf_dir, params, out_dir, max_files)
     aggs = current_aggregates(spark, sf_dir, store, params).where(
@@ -148,7 +156,7 @@ def _file_status(key, frames, state):
 
 
 def stream_ingest_status(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
-                         max_files: int = 1) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """Landing status kept current from a stream of the landing log."""
     out_dir = out_dir or work_dir(spark, "status_stream")
     store = VersionedTable(spark, f"{out_dir}/status")

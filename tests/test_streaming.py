@@ -57,3 +57,12 @@ def test_late_corrections_after_a_batch_outside_the_window(spark, small_dir):
 def test_monthly_flows_after_a_batch_outside_the_window(spark, small_dir):
     src = _with_early_file(spark, small_dir)
     _same(S.stream_monthly_flows(spark, src), E.monthly_flows(spark, src))
+
+
+def test_batches_do_not_grow_with_the_files_of_the_log(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(S, "MOST_BATCHES", 2)
+    src, out = tempfile.mkdtemp(prefix="stream-log-"), tempfile.mkdtemp(prefix="stream-status-")
+    spark.read.parquet(f"{small_dir}/movements.parquet").write.parquet(f"{src}/movements.parquet")
+    spark.read.parquet(f"{small_dir}/landed_files.parquet").repartition(5).write.parquet(f"{src}/landed_files.parquet")
+    _same(S.stream_ingest_status(spark, src, out), E.ingest_status(spark, src))
+    assert S.VersionedTable(spark, f"{out}/status").versions() == [0, 1]
